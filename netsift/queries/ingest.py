@@ -38,7 +38,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     def through_csv(connections: DataFrame) -> DataFrame:
         folder = scratch_folder(spark, "export")
         write_connections(spread(connections), folder)
-        return read_connections(spark, folder)
+        return read_connections(spark, folder, multiline=True)
 
     exports = [lambda: through_csv(tables.train), lambda: through_csv(tables.test)]
     return labelling.stack_splits(*run_concurrently(spark, exports))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
+Result = TypeVar("Result")
 
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_JIT_COMPILED_METHOD = 8000
@@ -88,7 +88,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:
+def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -28,6 +28,8 @@ def _sort_key(value):
 
 
 def _is_close(actual, expected) -> bool:
+    if isinstance(actual, dict) and isinstance(expected, dict):
+        return actual.keys() == expected.keys() and all(_is_close(actual[key], expected[key]) for key in actual)
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_is_close, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from netsift.runtime import tune_session
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +45,13 @@ def many_slices(spark):
     spark.conf.set(setting, False)
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables(), n_files=3)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
