@@ -27,8 +27,8 @@ def label_code(label: Column, taxonomy: Taxonomy) -> Column:
     unknown = set(taxonomy.values()) - set(CLASSES)
     if unknown:
         raise ValueError(f"the taxonomy names unknown classes: {', '.join(sorted(unknown))}")
-    members = [[raw for raw, mapped in taxonomy.items() if mapped == name] for name in CLASSES]
-    return F.coalesce(*[F.when(label.isin(labels), code) for code, labels in enumerate(members)])
+    codes = constant_array(map(CLASSES.index, taxonomy.values()), "int")
+    return F.try_element_at(F.map_from_arrays(constant_array(taxonomy, "string"), codes), label)
 
 
 def class_name(code: Column | str, classes: Sequence[str] = CLASSES) -> Column:

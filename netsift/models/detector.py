@@ -5,12 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from netsift.functions.classes import class_name, likeliest_within
 from netsift.models.forest import Forest
 from netsift.models.preprocessor import Preprocessor
-from netsift.operators.batches import Batches, map_batches, to_matrix, to_vectors
+from netsift.operators.batches import map_vectors
 from netsift.runtime import collect_bounded, local_table, run_concurrently, spread
 from netsift.schema import CLASSES
 from netsift.sources.outputs import OutputFolder, TableFolder
@@ -71,16 +70,7 @@ class Detector:
 
     def score(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``probability``, an array in class order."""
-        forest = self.forest
-
-        def with_probability(batches: Batches) -> Batches:
-            for batch in batches:
-                probability = to_vectors(forest.probabilities(to_matrix(batch["features"])))
-                yield batch.append_column("probability", probability).drop_columns("features")
-
-        vectors = self.vectors(records, keep)
-        schema = StructType(vectors.schema.fields[:-1]).add("probability", ArrayType(DoubleType()))
-        return map_batches(vectors, with_probability, schema)
+        return map_vectors(self.vectors(records, keep), self.forest.probabilities, "probability")
 
     def classify(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """:meth:`score`, plus the class code ``prediction``, ``predicted_class`` and its ``confidence``."""

@@ -16,8 +16,8 @@ from netsift.operators.moments import scaler_statistics
 from netsift.runtime import collect_bounded, local_table
 from netsift.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, require_columns
 
-# Every vector has one entry per feature, and MLlib's matrix routines stop at this width.
-MAX_FEATURES = 65_535
+# Every vector has one entry per feature, so a larger vocabulary has to be grouped before it is modelled.
+MAX_FEATURES = 100_000
 
 
 class ModelFeature(NamedTuple):
@@ -49,11 +49,16 @@ def _numbers(features: Sequence[ModelFeature]) -> Column:
     return F.expr(f"array({values})")
 
 
+def _position_in(vocabulary: Sequence[str], column: str) -> Column:
+    """The position, from 1, of a text column's value; 0 if it is null or unseen."""
+    return F.coalesce(F.array_position(constant_array(vocabulary, "string"), F.col(column)).cast("int"), F.lit(0))
+
+
 def _indicators(column: str, features: Sequence[ModelFeature]) -> Column:
     """A text column's indicators. The expression has the same size for any vocabulary."""
     unset = constant_array(((0 - each.mean) / each.scale for each in features), "double")
     when_set = constant_array(((1 - each.mean) / each.scale for each in features), "double")
-    hit = F.array_position(constant_array((each.category for each in features), "string"), F.col(column)).cast("int")
+    hit = _position_in([each.category for each in features], column)
     spliced = F.concat(F.slice(unset, 1, hit - 1), F.slice(when_set, hit, 1), F.slice(unset, hit + 1, len(features)))
     return F.when(hit > 0, spliced).otherwise(unset)
 
@@ -116,12 +121,11 @@ class Preprocessor:
 
     def one_hot(self, records: DataFrame) -> DataFrame:
         """Add the 0/1 array ``indicators``, and ``active_columns``, the names of its entries that are 1."""
-        active = [
-            F.when(
-                F.array_contains(constant_array(self.vocabulary(column), "string"), F.col(column)),
-                F.concat(F.lit(f"{column}_"), column),
-            )
-            for column in CATEGORICAL_FEATURES
-        ]
-        indicators = self.only(CATEGORICAL_FEATURES).unscaled().vector().cast("array<int>")
-        return records.withColumns({"indicators": indicators, "active_columns": F.array_compact(F.array(*active))})
+        indicators, active = [], []
+        for column in CATEGORICAL_FEATURES:
+            vocabulary = self.vocabulary(column)
+            hit, zeros = _position_in(vocabulary, column), [0] * len(vocabulary)
+            # A window over 0...0 1 0...0 that slides until the 1 is in the category's place.
+            indicators.append(F.slice(constant_array([*zeros, 1, *zeros], "int"), len(zeros) + 2 - hit, len(zeros)))
+            active.append(F.when(hit > 0, F.array(F.concat(F.lit(f"{column}_"), column))).otherwise(F.array()))
+        return records.withColumns({"indicators": F.concat(*indicators), "active_columns": F.concat(*active)})

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 import netsift
 
@@ -28,3 +28,15 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     """A matrix as a column with one array per row."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def map_vectors(rows: DataFrame, function: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
+    """Replace the array column ``features`` by the array column ``name``, through a function of matrices."""
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            results = to_vectors(function(to_matrix(batch["features"])))
+            yield batch.append_column(name, results).drop_columns("features")
+
+    kept = [field for field in rows.schema if field.name != "features"]
+    return map_batches(rows, apply, StructType(kept).add(name, ArrayType(DoubleType())))

@@ -6,7 +6,7 @@ from its count, so no row is ever expanded to the width of the vocabulary, which
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from netsift.functions.classes import class_name
@@ -47,36 +47,41 @@ def slot_moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _over_all_rows(moments: DataFrame, n_rows: Column) -> DataFrame:
     """Restate moments over all ``n_rows`` rows, in which an indicator is 0 wherever its category is absent."""
-    n_present = F.coalesce("n_present", F.lit(0))
-    share = F.try_divide(n_present, n_rows)
-    is_constant = F.col("low") == F.col("high")
-    return moments.withColumns(
+    counted = moments.withColumns({"n": n_rows.cast("bigint"), "n_present": F.coalesce("n_present", F.lit(0))})
+    share = "try_divide(n_present, n)"
+    of_indicator_and_number = {
+        "mean": (share, "IF(low = high, low, mean)"),
+        "variance": (f"{share} * try_divide(n - n_present, n)", "IF(low = high, 0, variance)"),
+        "low": (f"floor({share})", "low"),
+        "high": (f"ceil({share})", "high"),
+    }
+    indicator = is_indicator()
+    return counted.withColumns(
         {
-            "n": n_rows.cast("bigint"),
-            "mean": F.when(is_indicator(), share).when(is_constant, F.col("low")).otherwise(F.col("mean")),
-            "variance": F.when(is_indicator(), share * F.try_divide(n_rows - n_present, n_rows))
-            .when(is_constant, 0.0)
-            .otherwise(F.col("variance")),
-            "low": F.when(is_indicator(), F.floor(share)).otherwise(F.col("low")),
-            "high": F.when(is_indicator(), F.ceil(share)).otherwise(F.col("high")),
+            name: F.when(indicator, F.expr(of_indicator)).otherwise(F.expr(of_number))
+            for name, (of_indicator, of_number) in of_indicator_and_number.items()
         }
     )
 
 
-def _row_count(moments: DataFrame) -> Column:
-    """The number of rows behind ungrouped moments: every row has a value in the first slot."""
-    return moments.where(F.col("slot") == 0).agg(F.coalesce(F.sum("n_present"), F.lit(0))).scalar()
+def _row_counts(moments: DataFrame, *by: str) -> list[Row]:
+    """The number of rows in each of a few groups: every row has a value in the first slot."""
+    return moments.where(F.col("slot") == 0).select(*by, "n_present").collect()
 
 
-def _model_features(moments: DataFrame) -> DataFrame:
-    """Each slot and category once. The numbers are model features even if there are no rows."""
-    numbers = local_table(moments.sparkSession, [(slot, "") for slot in NUMBER_SLOTS], "slot int, category string")
-    return union_all([numbers, moments.select("slot", "category")]).distinct()
+def _row_count(moments: DataFrame) -> int:
+    return sum(n for (n,) in _row_counts(moments))
+
+
+def _without_rows(moments: DataFrame) -> DataFrame:
+    """Stand in for empty moments: the numbers are model features even if there are no rows."""
+    numbers = [(slot, "") for slot in NUMBER_SLOTS]
+    return union_all([moments, local_table(moments.sparkSession, numbers, "slot int, category string")])
 
 
 def _whole_table_moments(moments: DataFrame) -> DataFrame:
-    complete = _model_features(moments).join(moments, ["slot", "category"], "left")
-    return _over_all_rows(complete.withColumn("n", _row_count(moments)), F.col("n"))
+    n_rows = _row_count(moments)
+    return _over_all_rows(moments if n_rows else _without_rows(moments), F.lit(n_rows))
 
 
 def scaler_table(moments: DataFrame) -> DataFrame:
@@ -99,9 +104,10 @@ def scaler_statistics(train: DataFrame) -> DataFrame:
 def class_correlations(train: DataFrame) -> DataFrame:
     """Pearson correlation of every model feature with membership of every class; null if either is constant."""
     moments = materialize(slot_moments(train, ["y"]))
-    class_sizes = dict(moments.where(F.col("slot") == 0).select("y", "n_present").collect())
+    class_sizes = dict(_row_counts(moments, "y"))
     n_in_class = F.get(constant_array((class_sizes.get(y, 0) for y in range(len(CLASSES))), "bigint"), "y")
-    cells = _model_features(moments).withColumn("y", F.explode(constant_array(range(len(CLASSES)), "int")))
+    features = (moments if class_sizes else _without_rows(moments)).select("slot", "category").distinct()
+    cells = features.withColumn("y", F.explode(constant_array(range(len(CLASSES)), "int")))
     by_class = _over_all_rows(cells.join(moments, ["slot", "category", "y"], "left"), n_in_class)
 
     classes = Window.partitionBy("slot", "category")
@@ -128,10 +134,10 @@ def feature_shift(train: DataFrame, test: DataFrame) -> DataFrame:
     fitted = _whole_table_moments(train_moments).select(
         "slot", "category", F.col("mean").alias("centre"), _scale().alias("scale"), F.col("low").alias("train_low")
     )
-    aligned = fitted.join(test_moments, ["slot", "category"], "left").withColumn("n", _row_count(test_moments))
+    aligned = _over_all_rows(fitted.join(test_moments, ["slot", "category"], "left"), F.lit(_row_count(test_moments)))
     # An indicator leaves its training range only by being 0 where training had nothing but 1.
-    n_unset = F.when(F.col("train_low") == 1, F.col("n") - F.coalesce("n_present", F.lit(0)))
-    return _over_all_rows(aligned, F.col("n")).select(
+    n_unset = F.when(F.col("train_low") == 1, F.col("n") - F.col("n_present"))
+    return aligned.select(
         feature_name(),
         snap_to_zero((F.col("mean") - F.col("centre")) / F.col("scale")).alias("test_mean"),
         (F.sqrt("variance") / F.col("scale")).alias("test_std"),

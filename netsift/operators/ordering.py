@@ -2,40 +2,59 @@
 
 Rows are cut into consecutive ranges of their sort key, called slices. Each slice is handled on its own and
 then corrected by the totals of the slices before it. A group that holds most of the rows simply spans more
-slices. Range bounds come from a sample, so the slices are materialized before anything relies on them.
+slices.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.functions.numbers import constant_array
 from netsift.runtime import materialize
 
-_SLICE = "_slice"
+_SLICE, _GROUP = "_slice", "_group"
+
+# Slices are hashed to tasks, so there must be several per task for the tasks to be of similar size.
+_SLICES_PER_PARTITION = 8
+_MIN_SLICES, _MAX_SLICES = 256, 100_000
+_SAMPLES_PER_SLICE = 20
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the column ``name``: each row's position, from 0, when sorted by the unique key ``order``."""
+    """Add the column ``name``: each row's position, from 0, when sorted by the unique key ``order``.
+
+    Range bounds come from a sample, so the sorted partitions are materialized before anything relies on them.
+    """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    extents = {number: (size, first) for number, size, first in _slice_extents(sliced, name)}
+    one_per_partition = sliced.groupBy(_SLICE).agg(F.count("*"), F.min(name))
+    extents = {number: (size, first) for number, size, first in one_per_partition.collect()}
     sizes, firsts = zip(*[extents.get(number, (0, 0)) for number in range(max(extents, default=0) + 1)])
     shifts = [start - first for start, first in zip(accumulate(sizes, initial=0), firsts)]
     return sliced.withColumn(name, F.col(name) + F.get(constant_array(shifts, "bigint"), _SLICE)).drop(_SLICE)
 
 
-def _slice_extents(sliced: DataFrame, serial: str) -> list:
-    """One row per shuffle partition: its number, its size and the first of its consecutive serial numbers."""
-    return sliced.groupBy(_SLICE).agg(F.count("*"), F.min(serial)).collect()
+def _slice_bounds(rows: DataFrame, key: str) -> list[float]:
+    """Sampled quantiles of the key over all groups: no slice, and so no group's part of one, is large.
+
+    The sample only balances the work. Any bounds give the same results.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = min(max(_MIN_SLICES, _SLICES_PER_PARTITION * n_partitions), _MAX_SLICES)
+    share = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(rows.count(), 1))
+    keys = np.sort(rows.select(F.col(key).cast("double")).sample(share, seed=0).toArrow()[0].to_numpy())
+    return sorted({-math.inf, 0.0, *keys[:: max(1, len(keys) // n_slices)].tolist(), math.inf})
 
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Rows sliced by ``group`` and then by ``key``, which must be unique within a group."""
+    """Materialized rows, sliced by the finite number ``key``, which must be unique within a ``group``."""
 
     rows: DataFrame
     group: tuple[str, ...]
@@ -44,49 +63,45 @@ class SortedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], key: str, descending: bool = False) -> "SortedGroups":
-        ranges = rows.repartitionByRange(*group, F.desc(key) if descending else F.asc(key))
-        return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), tuple(group), key, descending)
+        rows = materialize(rows)
+        sliced = Bucketizer(splits=_slice_bounds(rows, key), inputCol=key, outputCol=_SLICE).transform(rows)
+        # These keys are never null, even for a group with nulls, so a join and a window can share one shuffle.
+        part = {_SLICE: F.coalesce(F.col(_SLICE).cast("int"), F.lit(0)), _GROUP: F.struct(*group or [F.lit(0)])}
+        return cls(sliced.withColumns(part), tuple(group), key, descending)
 
     def with_rows(self, rows: DataFrame) -> "SortedGroups":
         """The same slices after row-by-row filters or projections, so that they need not be cut again."""
         return replace(self, rows=rows)
 
     def running_totals(self, *amounts: str) -> DataFrame:
-        """For each amount column ``x``, add three columns computed within the row's group.
+        """For each non-null amount column ``x``, add three columns computed within the row's group.
 
         ``x_through`` sums the rows up to and including this one, ``x_total`` sums all rows, and ``x_next`` is
         the next row's amount, null for the last row. Spark prunes whichever of them go unused.
         """
-        order = F.desc(self.key) if self.descending else F.asc(self.key)
-        in_slice = Window.partitionBy(_SLICE, *self.group).orderBy(order)
+        in_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(self._in_order(self.key))
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         totals = {}
         for x in amounts:
-            totals[f"{x}_through"] = F.sum(x).over(so_far) + F.coalesce(f"_{x}_before", F.lit(0))
-            totals[f"{x}_total"] = F.coalesce(f"_{x}_total", F.sum(x).over(whole))
-            totals[f"{x}_next"] = F.coalesce(F.lead(x).over(in_slice), f"_{x}_next")
-        carries = self._carries(amounts)
-        same_part = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (_SLICE, *self.group)]
-        return self.rows.join(F.broadcast(carries), same_part, "left").withColumns(totals).drop(*carries.columns)
+            totals[f"{x}_through"] = F.sum(x).over(so_far) + F.col(f"{x}_through")
+            totals[f"{x}_next"] = F.coalesce(F.lead(x).over(in_slice), f"{x}_next")
+        return self.rows.join(self._carries(amounts).hint("shuffle_hash"), [_SLICE, _GROUP]).withColumns(totals)
 
-    def _carries(self, amounts: Sequence[str]) -> DataFrame:
-        """What each part of a group needs from the group's other slices.
+    def _in_order(self, name: str) -> Column:
+        return F.desc(name) if self.descending else F.asc(name)
 
-        Only a slice's first and last group can reach into other slices, so there are at most two rows per
-        shuffle partition, however many groups there are.
-        """
+    def _carries(self, amounts: Sequence[str]) -> DataFrame:
+        """Per group and slice: the sum through the previous slice, the total, and the next slice's first amount."""
         first_by = F.max_by if self.descending else F.min_by
-        parts = self.rows.groupBy(_SLICE, *self.group).agg(
-            *[F.sum(x).alias(x) for x in amounts], *[first_by(x, self.key).alias(f"_{x}_first") for x in amounts]
+        parts = self.rows.groupBy(_SLICE, _GROUP).agg(
+            *[F.sum(x).alias(x) for x in amounts], *[first_by(x, self.key).alias(f"{x}_first") for x in amounts]
         )
-        in_group = Window.partitionBy(*self.group).orderBy(_SLICE)
-        earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+        in_group = Window.partitionBy(_GROUP).orderBy(self._in_order(_SLICE))
         whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return parts.select(
-            *[F.col(name).alias(f"_of_{name}") for name in (_SLICE, *self.group)],
-            *[F.sum(x).over(earlier).alias(f"_{x}_before") for x in amounts],
-            *[F.sum(x).over(whole).alias(f"_{x}_total") for x in amounts],
-            *[F.lead(f"_{x}_first").over(in_group).alias(f"_{x}_next") for x in amounts],
-            F.count("*").over(whole).alias("_n_slices"),
-        ).where(F.col("_n_slices") > 1)
+            _SLICE,
+            _GROUP,
+            *[(F.sum(x).over(in_group) - F.col(x)).alias(f"{x}_through") for x in amounts],
+            *[F.sum(x).over(whole).alias(f"{x}_total") for x in amounts],
+            *[F.lead(f"{x}_first").over(in_group).alias(f"{x}_next") for x in amounts],
+        )

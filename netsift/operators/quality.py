@@ -26,12 +26,12 @@ def invalid_records(records: DataFrame) -> DataFrame:
     return records.where(~has_valid_features(records)).distinct().withColumn("bad_columns", invalid_features())
 
 
-def column_quality(rows: DataFrame, source: str = "source") -> DataFrame:
-    """Per value of the ``source`` column and numeric feature: counts of faults and the finite range."""
-    values = rows.selectExpr(source, f"posexplode(array({', '.join(map(value_sql, NUMERIC_FEATURES))})) AS (slot, x)")
+def column_quality(rows: DataFrame) -> DataFrame:
+    """Per numeric feature: counts of faults and the finite range. No rows give no report."""
+    values = rows.selectExpr(f"posexplode(array({', '.join(map(value_sql, NUMERIC_FEATURES))})) AS (slot, x)")
     is_finite = F.abs("x") < float("inf")
     finite = F.when(is_finite, F.col("x"))
-    report = values.groupBy(source, "slot").agg(
+    report = values.groupBy("slot").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("x")).alias("n_null"),
         F.count_if(~is_finite).alias("n_not_finite"),
@@ -41,4 +41,4 @@ def column_quality(rows: DataFrame, source: str = "source") -> DataFrame:
         (F.min(finite) == F.max(finite)).eqNullSafe(True).alias("is_constant"),
     )
     feature = F.get(constant_array(NUMERIC_FEATURES, "string"), "slot").alias("feature")
-    return report.select(source, feature, *report.columns[2:])
+    return report.select(feature, *report.columns[1:])

@@ -1,12 +1,15 @@
 """Keep a table with the latest prediction for every connection, one delivery of records at a time."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.functions.utc import utc_date
 from netsift.models.detector import Detector
 from netsift.operators.quality import invalid_records, valid_records
-from netsift.runtime import collect_bounded, scratch_folder
+from netsift.runtime import collect_bounded, run_concurrently, scratch_folder
 from netsift.sources.outputs import OutputFolder, TableFolder
 from netsift.sources.upserts import UpsertTable
 
@@ -18,28 +21,27 @@ def prediction_table(spark: SparkSession, table_dir: str) -> UpsertTable:
     return UpsertTable(OutputFolder(spark, table_dir), key=["conn_id"], newest_by=["seen_at", "record_id"])
 
 
-def apply_delivery(detector: Detector, records: DataFrame, table_dir: str, delivery: str) -> None:
-    """Score one delivery and merge it into the table, with its invalid records as ``quarantine``.
+def apply_deliveries(detector: Detector, deliveries: Mapping[str, DataFrame], table: UpsertTable) -> None:
+    """Score each named delivery on its own and merge it into the table, with its invalid records as ``quarantine``.
 
-    The merge is atomic. A ``delivery`` name that is already applied is skipped, and the order of deliveries
-    does not matter, so after a stop they can all simply be offered again.
+    Each merge is atomic. A name that is already applied is skipped, and the order of deliveries does not
+    matter, so after a stop they can all simply be offered again.
     """
-    classified = detector.classify(valid_records(records), ["conn_id", "record_id", "seen_at"])
-    predictions = classified.drop("probability", "prediction")
-    prediction_table(records.sparkSession, table_dir).merge(delivery, predictions, quarantine=invalid_records(records))
+
+    def apply(name: str, records: DataFrame) -> None:
+        classified = detector.classify(valid_records(records), ["conn_id", "record_id", "seen_at"])
+        table.merge(name, classified.drop("probability", "prediction"), quarantine=invalid_records(records))
+
+    run_concurrently(table.output.spark, [partial(apply, *delivery) for delivery in deliveries.items()])
+    table.compact()
 
 
-def apply_daily_deliveries(detector: Detector, records: DataFrame, table_dir: str) -> DataFrame:
-    """Apply a backlog of whole days, one delivery per UTC date of ``received_at``, and return the table.
+def daily_deliveries(records: DataFrame) -> dict[str, DataFrame]:
+    """Cut a backlog of whole days into one delivery per UTC date of ``received_at``, named by that date.
 
     The backlog is filed by day first, so it is scanned once however many days it spans.
     """
-    spark = records.sparkSession
-    backlog = TableFolder(spark, scratch_folder(spark, "backlog"))
+    backlog = TableFolder(records.sparkSession, scratch_folder(records.sparkSession, "backlog"))
     by_day = backlog.write("records", records.withColumn("day", utc_date("received_at")), "day")
     days = collect_bounded(by_day.select("day").distinct(), MAX_BACKFILL_DAYS, "days of deliveries")
-    for (day,) in sorted(days):
-        apply_delivery(detector, by_day.where(F.col("day") == day).drop("day"), table_dir, day.isoformat())
-    if not days:
-        apply_delivery(detector, records, table_dir, "empty")
-    return prediction_table(spark, table_dir).read()
+    return {day.isoformat(): by_day.where(F.col("day") == day).drop("day") for (day,) in sorted(days)}

@@ -8,7 +8,7 @@ from netsift.models.importance import gini_importance
 from netsift.operators.copies import drop_copies
 from netsift.operators.metrics import class_report
 from netsift.operators.quality import valid_records
-from netsift.plans.latest_predictions import apply_daily_deliveries
+from netsift.plans.latest_predictions import apply_deliveries, daily_deliveries, prediction_table
 from netsift.plans.scoring import score_records
 from netsift.runtime import scratch_folder
 from netsift.sources.tables import Tables
@@ -22,8 +22,9 @@ def score_new_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_connection_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each day's delivery and merge it into a table of every connection's latest prediction."""
-    live = Tables(spark, data_dir).live
-    return apply_daily_deliveries(Detector.load(spark, data_dir), live, scratch_folder(spark, "latest"))
+    live, table = Tables(spark, data_dir).live, prediction_table(spark, scratch_folder(spark, "latest"))
+    apply_deliveries(Detector.load(spark, data_dir), daily_deliveries(live) or {"empty": live}, table)
+    return table.read()
 
 
 def saved_forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

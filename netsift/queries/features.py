@@ -9,7 +9,7 @@ from netsift.models.projection import Projection, standardized_vector
 from netsift.operators import encoding, folds, labelling, moments, sampling
 from netsift.plans.design_matrix import publish_design_matrix
 from netsift.plans.scoring import standardize_records
-from netsift.runtime import scratch_folder, union_all
+from netsift.runtime import materialize, scratch_folder, union_all
 from netsift.sources.tables import EMBEDDING_WIDTH, Tables
 
 
@@ -71,7 +71,7 @@ def exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_folds(tables: Tables) -> DataFrame:
-    return folds.stratified_folds(tables.usable_train.select("conn_id", "attack_class", "y"))
+    return folds.stratified_folds(materialize(tables.usable_train.select("conn_id", "attack_class", "y")))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

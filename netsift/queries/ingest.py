@@ -8,7 +8,6 @@ from netsift.operators.copies import drop_copies
 from netsift.operators.ordering import number_rows
 from netsift.plans.ingest import load_captures, read_loaded, separate_connections
 from netsift.runtime import run_concurrently, scratch_folder, spread, union_all
-from netsift.schema import NUMERIC_FEATURES
 from netsift.sources.csv_files import read_connections, write_connections
 from netsift.sources.tables import Tables
 
@@ -55,8 +54,8 @@ def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show missing, invalid and constant numeric features in training, test and live traffic."""
     tables = Tables(spark, data_dir)
     sources = {"train": tables.train, "test": tables.test, "live": drop_copies(tables.live)}
-    return quality.column_quality(
-        union_all(rows.select(F.lit(name).alias("source"), *NUMERIC_FEATURES) for name, rows in sources.items())
+    return union_all(
+        quality.column_quality(rows).select(F.lit(name).alias("source"), "*") for name, rows in sources.items()
     )
 
 

@@ -2,7 +2,7 @@
 
 A job writes into a new version folder and then creates one marker file for it. Readers follow markers only,
 so a job that stops halfway changes nothing, and a rerun replaces the earlier output in one step. Nothing is
-renamed or deleted, which also makes this safe on object stores. A folder takes one writer at a time.
+renamed or deleted, which also makes this safe on object stores. A folder belongs to one job at a time.
 """
 
 import uuid
@@ -75,8 +75,10 @@ class OutputFolder:
 
     def read_appended(self, name: str) -> DataFrame:
         """The rows of the table ``name`` in all versions, for jobs whose versions add up rather than replace."""
-        reader = self.spark.read.schema(self.current().read(name).schema)
-        return reader.parquet(*[version.table_path(name) for version in self.versions()])
+        paths = [version.table_path(name) for version in self.versions() if version.has(name)]
+        if not paths:
+            raise FileNotFoundError(f"no table {name} has been published in {self.path}")
+        return self.spark.read.parquet(*paths)
 
     def tags(self) -> set[str]:
         """The tags of all published versions, by which incremental jobs recognise a replayed input."""

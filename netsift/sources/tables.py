@@ -11,7 +11,7 @@ from netsift.operators.labelling import mapped_rows, stack_splits, usable_rows
 from netsift.runtime import collect_bounded, tune_session
 from netsift.sources.outputs import TableFolder
 
-MAX_TAXONOMY_LABELS = 100_000
+MAX_TAXONOMY_LABELS = 10_000
 EMBEDDING_WIDTH = 64
 
 

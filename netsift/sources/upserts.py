@@ -13,32 +13,37 @@ from netsift.sources.outputs import OutputFolder
 class UpsertTable:
     """Holds, for each ``key``, the row that is greatest by ``newest_by`` (nulls are least).
 
-    A merge stores only its own rows, and a read resolves them against the last full snapshot. Every
-    ``snapshot_every``-th merge writes a new snapshot, so a read never opens more tables than that.
+    A merge stores only its own rows, so its cost does not grow with the table. A read resolves the merges
+    against the last snapshot, and :meth:`compact` folds them into a new one.
     """
 
     output: OutputFolder
     key: Sequence[str]
     newest_by: Sequence[str]
-    snapshot_every: int = 10
+    max_open_tables: int = 10
 
     def merge(self, tag: str, changes: DataFrame, **side_tables: DataFrame) -> None:
-        """Apply ``changes`` and store ``side_tables`` in one atomic step, unless ``tag`` is already applied."""
-        if tag in self.output.tags():
-            return
-        paths = self._live_paths()
-        name = "changes" if 0 < len(paths) < self.snapshot_every else "snapshot"
-        if paths and name == "snapshot":
-            changes = changes.unionByName(changes.sparkSession.read.parquet(*paths))
-        with self.output.publish(tag) as version:
-            version.write_all({name: self._newest(changes), **side_tables})
+        """Apply ``changes`` and store ``side_tables`` in one atomic step, unless ``tag`` is already applied.
+
+        The order of merges does not matter, so those with different tags may run side by side.
+        """
+        if tag not in self.output.tags():
+            with self.output.publish(tag) as version:
+                version.write_all({"changes": self._newest(changes), **side_tables})
+
+    def compact(self) -> None:
+        """Write a snapshot if a read has to open too many tables. No merge may be running meanwhile."""
+        if len(self._live_paths()) > self.max_open_tables:
+            with self.output.publish("snapshot") as version:
+                version.write("snapshot", self.read())
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         paths = self._live_paths()
-        if len(paths) <= 1:
-            return self.output.current().read("snapshot")
-        return self._newest(self.output.spark.read.parquet(*paths))
+        if not paths:
+            raise FileNotFoundError(f"nothing has been merged into {self.output.path}")
+        stored = self.output.spark.read.parquet(*paths)
+        return stored if len(paths) == 1 else self._newest(stored)
 
     def _live_paths(self) -> list[str]:
         paths = []

@@ -85,7 +85,9 @@ def start_updates(totals: DataFrame, output_dir: str, key: Sequence[str], every:
     """Keep a growing streaming aggregate as a table, writing only the rows that a batch changed."""
 
     def publish(batch: DataFrame, tag: str) -> None:
-        _updated_table(batch.sparkSession, output_dir, key).merge(tag, batch.withColumn("batch", F.lit(tag)))
+        table = _updated_table(batch.sparkSession, output_dir, key)
+        table.merge(tag, batch.withColumn("batch", F.lit(tag)))
+        table.compact()
 
     return start_stream(totals, output_dir, publish, "update", every)
 

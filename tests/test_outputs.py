@@ -1,12 +1,13 @@
 """Atomic publishing, upserts, and the limits that protect a cluster."""
 
+from collections import Counter
 from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
 
 from netsift.models.detector import Detector
-from netsift.plans.latest_predictions import apply_delivery, prediction_table
+from netsift.plans.latest_predictions import apply_deliveries, prediction_table
 from netsift.runtime import collect_bounded, local_table, shared_folder
 from netsift.schema import LIVE_SCHEMA
 from netsift.sources import files
@@ -50,7 +51,7 @@ def test_a_run_that_stops_leaves_the_earlier_output_current(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
-    table = UpsertTable(OutputFolder(spark, str(tmp_path)), ["name"], ["time"], snapshot_every=2)
+    table = UpsertTable(OutputFolder(spark, str(tmp_path)), ["name"], ["time"], max_open_tables=2)
     merges = [
         ([("a", 5, "kept"), ("a", 4, "older"), (None, None, "no time")], {"a": "kept", None: "no time"}),
         ([("a", 3, "late"), (None, 0, "timed")], {"a": "kept", None: "timed"}),
@@ -60,26 +61,25 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
     ]
     for number, (changes, expected) in enumerate(merges):
         table.merge(f"merge-{number}", local_table(spark, changes, "name string, time int, note string"))
-        assert sorted(table.read().select("name", "note").collect(), key=lambda row: row[1]) == sorted(
-            expected.items(), key=lambda row: row[1]
-        )
-    assert [version.has("snapshot") for version in table.output.versions()] == [True, False, True, False, True]
+        table.compact()
+        assert Counter(map(tuple, table.read().select("name", "note").collect())) == Counter(expected.items())
+    assert sum(version.has("snapshot") for version in table.output.versions()) == 2
 
 
 def test_deliveries_may_be_interrupted_replayed_and_out_of_order(spark, odd_dir, tmp_path, monkeypatch):
-    detector, table_dir, later = Detector.load(spark, odd_dir), str(tmp_path), START + timedelta(hours=1)
+    detector, table = Detector.load(spark, odd_dir), prediction_table(spark, str(tmp_path))
+    later = START + timedelta(hours=1)
     monday = frame(spark, [record(1, conn_id=7), record(2, conn_id=8), record(3, conn_id=9)], LIVE_SCHEMA)
     tuesday = frame(spark, [record(0, conn_id=7, seen_at=later), record(5, conn_id=8, hot=None)], LIVE_SCHEMA)
 
     def latest_records():
-        return sorted(map(tuple, prediction_table(spark, table_dir).read().select("conn_id", "record_id").collect()))
+        return sorted(map(tuple, table.read().select("conn_id", "record_id").collect()))
 
-    apply_delivery(detector, tuesday, table_dir, "tuesday")
+    apply_deliveries(detector, {"tuesday": tuesday}, table)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "create_text", Mock(side_effect=InterruptedError))
-        apply_delivery(detector, monday, table_dir, "monday")
+        apply_deliveries(detector, {"monday": monday}, table)
     assert latest_records() == [(7, 0)]
-    apply_delivery(detector, monday, table_dir, "monday")
-    apply_delivery(detector, tuesday, table_dir, "tuesday")
+    apply_deliveries(detector, {"monday": monday, "tuesday": tuesday}, table)
     assert latest_records() == [(7, 0), (8, 2), (9, 3)]
-    assert [row.record_id for row in OutputFolder(spark, table_dir).read_appended("quarantine").collect()] == [5]
+    assert [row.record_id for row in table.output.read_appended("quarantine").collect()] == [5]
