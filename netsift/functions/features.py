@@ -47,10 +47,14 @@ def is_valid(*names: str) -> Column:
 def has_valid_features(rows: DataFrame) -> Column:
     """True for those of ``rows`` that a model can use: all 38 numeric features are valid; never null."""
     require_columns(rows, NUMERIC_FEATURES)
+    *others, last = NUMERIC_FEATURES
     checks = [
         f"`{name}` >= 0" if isinstance(rows.schema[name].dataType, IntegralType) else _valid_sql([name])
-        for name in NUMERIC_FEATURES
+        for name in others
     ]
+    # Spark never fuses an operator that holds a lambda. On its own, this check compiles to small methods that
+    # run faster than one fused with the scan, and it leaves the next operator small enough to be fused.
+    checks.append(f"forall(array(`{last}`), x -> {_valid_sql(['x'])})")
     return F.expr(f"({' AND '.join(checks)}) <=> true")
 
 

@@ -10,9 +10,16 @@ from netsift.operators import encoding, folds, labelling, moments, sampling
 from netsift.plans.design_matrix import publish_design_matrix
 from netsift.plans.scoring import standardize_records
 from netsift.runtime import materialize, scratch_folder, union_all
+from netsift.schema import FEATURES
 from netsift.sources.tables import EMBEDDING_WIDTH, Tables
 
 
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each labelled connection's 41 raw features, without the label and difficulty that would leak."""
+    tables = Tables(spark, data_dir)
+    return labelling.mapped_rows(tables.splits, tables.taxonomy).select("split", "conn_id", *FEATURES)
+
+
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the six ratio, sum and logarithm features of every labelled connection."""
     tables = Tables(spark, data_dir)

@@ -18,6 +18,8 @@ from netsift.queries.common_sql import (
     valid_value,
 )
 
+SELECT_FEATURES = f"SELECT * EXCLUDE (label, difficulty, attack_class) FROM {MAPPED}"
+
 ENGINEER_FEATURES = f"""
 SELECT split, conn_id, {", ".join(f"{valid_value(name)} AS {name}" for name in ENGINEERED)} FROM {MAPPED}"""
 

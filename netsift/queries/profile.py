@@ -44,6 +44,11 @@ def service_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.service_profile(Tables(spark, data_dir).mapped_train)
 
 
+def class_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the valid values of eight features in the three large classes, the input of distribution charts."""
+    return quantiles.class_values(Tables(spark, data_dir).mapped_train)
+
+
 def class_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact 95th percentile of eight features in the three large classes."""
     values = quantiles.class_values(Tables(spark, data_dir).mapped_train)

@@ -48,6 +48,8 @@ _VALUES = f"""(
     SELECT conn_id, feature, attack_class, value FROM {valid_values(MAPPED_TRAIN, PROFILED_FEATURES)}
     WHERE attack_class IN {PROFILED_CLASSES})"""
 
+CLASS_SLICE = f"SELECT conn_id, attack_class, feature, value FROM {_VALUES}"
+
 CLASS_QUANTILES = f"""
 SELECT attack_class, feature, count(*) AS n, quantile_cont(value, 0.95) AS q95 FROM {_VALUES} GROUP BY ALL"""
 

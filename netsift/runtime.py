@@ -17,16 +17,18 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_LARGEST_JIT_COMPILED_METHOD = 8000
+LARGEST_FUSED_METHOD_BYTES = 2750
+_MIN_BYTES_PER_TASK = 100 * 2**10
+_MAX_SPREAD_BYTES_PER_CORE = 4 * 2**20
 
 
 def tune_session(spark: SparkSession) -> SparkSession:
-    """Keep stages over all 41 features in compiled code, unless the session sets its own limit.
+    """Keep scans of all the features in small generated methods, unless the session sets its own limit.
 
-    By default Spark fuses such a stage into one method that the JVM only interprets, several times slower.
+    By default Spark fuses such a scan into one method that the JVM compiles late or never, several times slower.
     """
     if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_JIT_COMPILED_METHOD)
+        spark.conf.set(_METHOD_LIMIT_SETTING, LARGEST_FUSED_METHOD_BYTES)
     return spark
 
 
@@ -81,11 +83,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share before costly per-row work. Inputs that already do are not shuffled."""
+    """Share a few small files among the cores before costly per-row work. Any other input is left as it is."""
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_tasks = min(cores, estimated_bytes // _MIN_BYTES_PER_TASK)
+    if estimated_bytes > cores * _MAX_SPREAD_BYTES_PER_CORE or not 0 < len(rows.inputFiles()) < n_tasks:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(n_tasks)
 
 
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:

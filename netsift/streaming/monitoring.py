@@ -1,5 +1,7 @@
 """Watch models and their inputs as data arrives: metrics, scaler statistics, drift and unseen categories."""
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,11 +50,12 @@ def start_feature_drift(
     """Keep each feature's mean per UTC day, and its ``shift`` from training in units of the saved scale."""
     preprocessor.check_input(records)
     once = drop_copies(valid_records(records).where(F.isnotnull("seen_at")))
-    values = F.posexplode(preprocessor.unscaled().vector()).alias("position", "value")
+    means = Summarizer.mean(F.col("features")).alias("means")
     daily = (
-        once.select(utc_date("seen_at").alias("seen_date"), values)
-        .groupBy("seen_date", "position")
-        .agg(F.count("*").alias("n"), F.avg("value").alias("day_mean"))
+        once.select(utc_date("seen_at").alias("seen_date"), array_to_vector(preprocessor.unscaled().vector()).alias("features"))
+        .groupBy("seen_date")
+        .agg(F.count("*").alias("n"), means)
+        .select("seen_date", "n", F.posexplode(vector_to_array("means")).alias("position", "day_mean"))
     )
     saved = [{"name": each.name, "mean": each.mean, "scale": each.scale} for each in preprocessor.features]
     feature = F.get(constant_array(saved, "struct<name: string, mean: double, scale: double>"), "position")
