@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (study, score):
         command.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
     for command in (study, ingest):
-        command.add_argument("--taxonomy", help="a Parquet table of label and attack_class, instead of the built-in one")
+        command.add_argument("--taxonomy", help="Parquet table of label and attack_class; default: the built-in one")
     return parser
 
 

@@ -82,7 +82,8 @@ class Forest:
             ["feature_pos", "threshold", "left_child", "right_child", "class_weights"],
         )
         trees = {"tree_id": np.arange(len(self.roots)), "nodes": pa.ListArray.from_arrays(bounds, nodes)}
-        return spark.createDataFrame(pa.table(trees))
+        # One batch per tree keeps each task's share of a large forest within Spark's message size.
+        return spark.createDataFrame(pa.Table.from_batches(pa.table(trees).to_batches(max_chunksize=1)))
 
     def cut(self, n_trees: int, max_depth: int, min_split: int) -> "Forest":
         """The first trees, as they would be had growth stopped at that depth and in nodes with fewer rows."""

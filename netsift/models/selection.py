@@ -5,11 +5,10 @@ Fits are submitted side by side and each is itself distributed. Results are aggr
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
-from itertools import product
+from itertools import chain, product
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from netsift.functions.classes import likeliest
@@ -20,7 +19,7 @@ from netsift.models.training_set import TrainingSet, in_fitting_order, ml_vector
 from netsift.models.trees import ForestSettings, TreeSettings, fit_forests
 from netsift.operators.folds import N_FOLDS, learning_curve_subsets, stratified_folds
 from netsift.operators.metrics import METRICS, weighted_metrics
-from netsift.runtime import local_table, materialize, run_concurrently, union_all
+from netsift.runtime import local_table, map_concurrently, materialize, union_all
 from netsift.schema import FEATURES
 
 
@@ -71,23 +70,29 @@ def predict(classifier: Classifier, usable: DataFrame, keep: Sequence[str] = ("c
     return classifier.score(usable, [*keep, "y"]).withColumn("prediction", likeliest())
 
 
-def _evaluate(classifier: Classifier, usable: DataFrame) -> dict:
-    return weighted_metrics(predict(classifier, usable, keep=()), by=()).first().asDict()
+def evaluate(classifier: Classifier, usable: DataFrame) -> Row:
+    """A classifier's :func:`weighted_metrics` on labelled rows."""
+    return weighted_metrics(predict(classifier, usable, keep=()), by=()).first()
 
 
-def _split_at(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
-    return folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+def _compare(training: TrainingSet, held_out: DataFrame, models: Mapping[str, Settings]) -> dict[str, Row]:
+    return map_concurrently(training.spark, lambda name: evaluate(models[name].fit(training), held_out), models)
 
 
-def _per_fold(value: str, prefix: str) -> list[Column]:
-    return [F.expr(f"max(IF(fold = {fold}, {value}, NULL)) AS {prefix}_fold{fold}") for fold in range(N_FOLDS)]
+def _split_at(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
+    return folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
 
 
-def _compare(training: TrainingSet, held_out: DataFrame, models: Mapping[str, Settings]) -> dict[str, dict]:
-    def trial(settings: Settings) -> dict:
-        return _evaluate(settings.fit(training), held_out)
+def _across_folds(value: str, prefix: str, mean_name: str, std_name: str) -> list[Column]:
+    """Aggregates: each fold's value, then their mean and population deviation.
 
-    return dict(zip(models, run_concurrently(held_out.sparkSession, [partial(trial, each) for each in models.values()])))
+    Those are summed in fold order, so that equal scores stay exactly tied.
+    """
+    folds = [F.max(F.when(F.col("fold") == fold, F.col(value))) for fold in range(N_FOLDS)]
+    mean = sum(folds) / N_FOLDS
+    std = F.sqrt(sum((each - mean) ** 2 for each in folds) / N_FOLDS)
+    named = [each.alias(f"{prefix}_fold{fold}") for fold, each in enumerate(folds)]
+    return [*named, mean.alias(mean_name), std.alias(std_name)]
 
 
 def cross_validate(usable: DataFrame, models: Mapping[str, Settings] = BASELINES) -> DataFrame:
@@ -98,32 +103,31 @@ def cross_validate(usable: DataFrame, models: Mapping[str, Settings] = BASELINES
         rest, held_out = _split_at(folded, fold)
         training = TrainingSet.of(rest)
         return [
-            (model, fold, training.n_rows, scores["n"], *(scores[name] for name in METRICS))
+            (model, fold, training.n_rows, scores.n, *(scores[name] for name in METRICS))
             for model, scores in _compare(training, held_out, models).items()
         ]
 
-    results = run_concurrently(usable.sparkSession, [partial(validate, fold) for fold in range(N_FOLDS)])
+    by_fold = map_concurrently(usable.sparkSession, validate, range(N_FOLDS))
     schema = "model string, fold int, n_fit bigint, n_held bigint, " + ", ".join(f"{name} double" for name in METRICS)
-    return local_table(usable.sparkSession, [row for rows in results for row in rows], schema)
+    return local_table(usable.sparkSession, chain(*by_fold.values()), schema)
 
 
 def feature_ablation(train: DataFrame, test: DataFrame, models: Mapping[str, Settings]) -> DataFrame:
     """Each model's test scores with the engineered features (``full``) and without them (``base``)."""
     full = Preprocessor.fit(train)
+    preprocessors = {"full": full, "base": full.only(FEATURES)}
 
-    def trial(feature_set: str, preprocessor: Preprocessor) -> list[tuple]:
+    def trial(feature_set: str) -> list[tuple]:
+        training = TrainingSet.of(train, preprocessors[feature_set])
         return [
-            (model, feature_set, len(preprocessor.features), scores["n"], scores["accuracy"], scores["f1"])
-            for model, scores in _compare(TrainingSet.of(train, preprocessor), test, models).items()
+            (model, feature_set, len(training.preprocessor.features), scores.n, scores.accuracy, scores.f1)
+            for model, scores in _compare(training, test, models).items()
         ]
 
-    results = run_concurrently(
-        train.sparkSession, [partial(trial, "full", full), partial(trial, "base", full.only(FEATURES))]
-    )
+    by_set = map_concurrently(train.sparkSession, trial, preprocessors)
     schema = "model string, feature_set string, n_features int, n_test bigint, accuracy double, f1 double"
     base_f1 = F.max(F.when(F.col("feature_set") == "base", F.col("f1"))).over(Window.partitionBy("model"))
-    scores = local_table(train.sparkSession, [row for rows in results for row in rows], schema)
-    return scores.withColumn("f1_gain", F.col("f1") - base_f1)
+    return local_table(train.sparkSession, chain(*by_set.values()), schema).withColumn("f1_gain", F.col("f1") - base_f1)
 
 
 def grid_search(
@@ -132,62 +136,50 @@ def grid_search(
     """Score forest settings by weighted F1 on each ``fold`` of the rows, and rank them by the mean."""
     spark = folded.sparkSession
     effective = [replace(each, max_depth=each.depth) for each in candidates]
-    distinct = list(dict.fromkeys(effective))
 
-    def validate(fold: int) -> list[tuple]:
+    def validate(fold: int) -> dict[ForestSettings, Row]:
         rest, held_out = _split_at(folded, fold)
-        detectors = fit_forests(TrainingSet.of(rest, preprocessor), distinct)
-        scores = dict(zip(distinct, run_concurrently(spark, [partial(_evaluate, each, held_out) for each in detectors])))
-        return [
-            (number, *tuned_parameters(candidate).values(), fold, scores[fitted]["n"], scores[fitted]["f1"] or 0.0)
-            for number, (candidate, fitted) in enumerate(zip(candidates, effective))
-        ]
-
-    results = run_concurrently(spark, [partial(validate, fold) for fold in range(N_FOLDS)])
-    schema = "candidate int, max_depth int, max_features string, min_split int, n_trees int, fold int, n bigint, f1 double"
-    scores = local_table(spark, [row for rows in results for row in rows], schema)
-    one_per_candidate = _with_spread(
-        scores.groupBy("candidate", *TUNED_PARAMETERS).agg(F.sum("n").alias("n_rows"), *_per_fold("f1", "f1")),
-        "f1",
-        "mean_f1",
-        "std_f1",
+        detectors = fit_forests(TrainingSet.of(rest, preprocessor), effective)
+        return map_concurrently(spark, lambda settings: evaluate(detectors[settings], held_out), detectors)
+
+    rows = [
+        (number, *tuned_parameters(candidate).values(), fold, scores[settings].n, scores[settings].f1 or 0.0)
+        for fold, scores in map_concurrently(spark, validate, range(N_FOLDS)).items()
+        for number, (candidate, settings) in enumerate(zip(candidates, effective))
+    ]
+    parameters = "max_depth int, max_features string, min_split int, n_trees int"
+    one_per_candidate = (
+        local_table(spark, rows, f"candidate int, {parameters}, fold int, n bigint, f1 double")
+        .groupBy("candidate", *TUNED_PARAMETERS)
+        .agg(F.sum("n").alias("n_rows"), *_across_folds("f1", "f1", "mean_f1", "std_f1"))
     )
     return one_per_candidate.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_f1"), "candidate")))
 
 
-def _with_spread(scores: DataFrame, prefix: str, mean_name: str, std_name: str) -> DataFrame:
-    """Mean and population deviation of the fold columns, summed in fold order so that equal scores stay tied."""
-    folds = [F.col(f"{prefix}_fold{fold}") for fold in range(N_FOLDS)]
-    mean = sum(folds) / N_FOLDS
-    return scores.withColumns({mean_name: mean, std_name: F.sqrt(sum((each - mean) ** 2 for each in folds) / N_FOLDS)})
-
-
 def learning_curve(usable: DataFrame, preprocessor: Preprocessor, settings: Settings = CURVE_FOREST) -> DataFrame:
     """Accuracy on the fitted rows (``train``) and on the held-out fold (``validation``) as training grows."""
-    spark = usable.sparkSession
     folded = stratified_folds(usable)
 
-    def measure(fold: int, step: int, train_size: int, last_conn_id: int) -> list[tuple]:
-        rest, held_out = _split_at(folded, fold)
-        subset = rest.where(F.col("conn_id") <= last_conn_id)
-        classifier = settings.fit(TrainingSet.of(subset, preprocessor))
+    def measure(subset: Row) -> list[tuple]:
+        rest, held_out = _split_at(folded, subset.fold)
+        fitted_on = rest.where(F.col("conn_id") <= subset.last_conn_id)
+        classifier = settings.fit(TrainingSet.of(fitted_on, preprocessor))
         return [
-            (step, series, train_size, fold, _evaluate(classifier, rows)["accuracy"])
-            for series, rows in (("train", subset), ("validation", held_out))
+            (subset.step, series, subset.train_size, subset.fold, evaluate(classifier, rows).accuracy)
+            for series, rows in (("train", fitted_on), ("validation", held_out))
         ]
 
-    one_per_fold_and_step = learning_curve_subsets(folded).select("fold", "step", "train_size", "last_conn_id")
-    largest_first = sorted(one_per_fold_and_step.collect(), key=lambda subset: -subset.step)
-    results = run_concurrently(spark, [partial(measure, *subset) for subset in largest_first])
+    one_per_fold_and_step = learning_curve_subsets(folded).collect()
+    largest_first = sorted(one_per_fold_and_step, key=lambda subset: -subset.step)
+    by_subset = map_concurrently(usable.sparkSession, measure, largest_first)
     schema = "step int, series string, train_size bigint, fold int, accuracy double"
-    return summarize_curve(local_table(spark, [row for rows in results for row in rows], schema))
+    return summarize_curve(local_table(usable.sparkSession, chain(*by_subset.values()), schema))
 
 
 def summarize_curve(accuracies: DataFrame) -> DataFrame:
     """Per step and series: each fold's accuracy, their ``mean`` and ``std``, and the band ``lo`` to ``hi``."""
-    points = accuracies.groupBy("step", "series", "train_size").agg(*_per_fold("accuracy", "acc"))
-    band = {"lo": F.col("mean") - F.col("std"), "hi": F.col("mean") + F.col("std")}
-    return _with_spread(points, "acc", "mean", "std").withColumns(band)
+    points = accuracies.groupBy("step", "series", "train_size").agg(*_across_folds("accuracy", "acc", "mean", "std"))
+    return points.withColumns({"lo": F.col("mean") - F.col("std"), "hi": F.col("mean") + F.col("std")})
 
 
 def cross_validate_vectors(
@@ -208,4 +200,4 @@ def cross_validate_vectors(
         p_true = fit.probability_of(F.col("label")).alias("p_true")
         return fit.transform(held_out).select(key, "label", "fold", predicted, p_true)
 
-    return union_all(run_concurrently(rows.sparkSession, [partial(validate, fold) for fold in range(N_FOLDS)]))
+    return union_all(map_concurrently(rows.sparkSession, validate, range(N_FOLDS)).values())

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.models.preprocessor import Preprocessor
@@ -47,6 +47,10 @@ class TrainingSet:
     preprocessor: Preprocessor
     n_rows: int
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.vectors.sparkSession
+
     @classmethod
     def of(cls, usable: DataFrame, preprocessor: Preprocessor | None = None) -> "TrainingSet":
         """Encode rows with ``preprocessor``, by default one that is fitted on these very rows."""

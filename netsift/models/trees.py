@@ -19,7 +19,7 @@ from netsift.models.detector import Detector
 from netsift.models.forest import LEAF, Forest
 from netsift.models.training_set import TrainingSet
 from netsift.operators.sampling import SEED
-from netsift.runtime import local_table, run_concurrently, scratch_folder
+from netsift.runtime import local_table, map_concurrently, run_concurrently, scratch_folder
 from netsift.schema import CLASSES, class_columns
 
 DEEPEST = 30
@@ -34,7 +34,7 @@ _FEATURES_PER_SPLIT = {"sqrt": math.isqrt, "log2": lambda width: max(1, width.bi
 
 def _grow(training: TrainingSet, **parameters) -> Forest:
     """Fit with MLlib and read the nodes from its saved form, the only public view of them."""
-    spark = training.vectors.sparkSession
+    spark = training.spark
     folder = scratch_folder(spark, "trees")
     with _FITS_AT_ONCE:
         RandomForestClassifier(impurity="gini", cacheNodeIds=True, **parameters).fit(training.vectors).save(folder)
@@ -82,7 +82,7 @@ class TreeSettings:
             rows.append((path, *split, *map(int, counts), CLASSES[counts.argmax()]))
         counts = ", ".join(f"{name} bigint" for name in class_columns("n"))
         schema = f"path string, feature string, threshold double, {counts}, majority_class string"
-        return local_table(training.vectors.sparkSession, rows, schema)
+        return local_table(training.spark, rows, schema)
 
     def _grow(self, training: TrainingSet) -> Forest:
         return _grow(
@@ -124,7 +124,7 @@ class ForestSettings:
         return DEEPEST if self.max_depth is None else self.max_depth
 
     def fit(self, training: TrainingSet) -> Detector:
-        return fit_forests(training, [self])[0]
+        return fit_forests(training, [self])[self]
 
 
 def _family(settings: ForestSettings) -> ForestSettings:
@@ -138,7 +138,6 @@ def _grow_family(training: TrainingSet, members: Sequence[ForestSettings]) -> Fo
     grow_block = partial(
         _grow,
         training,
-        numTrees=TREES_PER_BLOCK,
         featureSubsetStrategy=str(_FEATURES_PER_SPLIT[family.max_features](len(training.preprocessor.features))),
         maxDepth=max(member.depth for member in members),
         minWeightFractionPerNode=family.min_leaf_share,
@@ -150,17 +149,16 @@ def _grow_family(training: TrainingSet, members: Sequence[ForestSettings]) -> Fo
         partial(grow_block, numTrees=min(TREES_PER_BLOCK, n_trees - first), seed=family.seed + first * 2**32)
         for first in range(0, n_trees, TREES_PER_BLOCK)
     ]
-    return Forest.joined(run_concurrently(training.vectors.sparkSession, blocks))
+    return Forest.joined(run_concurrently(training.spark, blocks))
 
 
-def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings]) -> list[Detector]:
+def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings]) -> dict[ForestSettings, Detector]:
     """Fit several forests for the price of the largest in each family; the others are cut from it."""
     families: dict[ForestSettings, list[ForestSettings]] = {}
     for candidate in candidates:
         families.setdefault(_family(candidate), []).append(candidate)
-    growth = [partial(_grow_family, training, members) for members in families.values()]
-    grown = dict(zip(families, run_concurrently(training.vectors.sparkSession, growth)))
-    return [
-        _as_detector(training, grown[_family(each)].cut(each.n_trees, each.depth, each.min_split))
-        for each in candidates
-    ]
+    grown = map_concurrently(training.spark, lambda family: _grow_family(training, families[family]), families)
+    return {
+        each: _as_detector(training, grown[_family(each)].cut(each.n_trees, each.depth, each.min_split))
+        for each in dict.fromkeys(candidates)
+    }

@@ -54,7 +54,8 @@ VALID_LIVE = f"(SELECT * FROM {LIVE} WHERE {VALID})"
 
 def unpivoted(rows: str, values: dict[str, str], name: str = "feature", value: str = "value") -> str:
     """Each row once per entry of ``values``, with the entry's name and the value of its expression."""
-    return f"(SELECT *, unnest({list(values)}) AS {name}, unnest([{', '.join(values.values())}]) AS {value} FROM {rows})"
+    expressions = ", ".join(values.values())
+    return f"(SELECT *, unnest({list(values)}) AS {name}, unnest([{expressions}]) AS {value} FROM {rows})"
 
 
 def valid_values(rows: str, features: tuple[str, ...]) -> str:
@@ -102,7 +103,7 @@ SCALER = f"""(
 
 def classified(rows: str, key: str) -> str:
     """Valid rows with the saved forest's probabilities ``p``, ``predicted_class`` and ``confidence``."""
-    shares = ", ".join(f"avg(weights[{code + 1}] / list_sum(weights))" for code in range(len(CLASSES)))
+    shares = ", ".join(f"avg(class_weights[{code + 1}] / list_sum(class_weights))" for code in range(len(CLASSES)))
     return f"""(
     WITH RECURSIVE
     nodes AS MATERIALIZED (
@@ -116,7 +117,7 @@ def classified(rows: str, key: str) -> str:
         FROM walks JOIN nodes USING (tree_id, node_no) JOIN inputs USING ({key}, feature_pos)),
     scores AS (
         SELECT {key}, [{shares}] AS p
-        FROM (SELECT {key}, class_weights AS weights FROM walks JOIN nodes USING (tree_id, node_no) WHERE feature_pos < 0)
+        FROM walks JOIN nodes USING (tree_id, node_no) WHERE feature_pos < 0
         GROUP BY {key})
     SELECT *, {CLASS_LIST}[place] AS predicted_class, p[place] AS confidence
     FROM (SELECT *, list_position([x >= list_max(p) - 1e-9 FOR x IN p], true) AS place FROM scores)

@@ -61,7 +61,8 @@ _STEPS = f"""(
     FROM (
         SELECT model, attack_class, score, {count_where("is_positive")} AS pos, {count_where("NOT is_positive")} AS neg
         FROM {_CLASS_SCORES} GROUP BY ALL)
-    WINDOW curve AS (PARTITION BY model, attack_class), down AS (PARTITION BY model, attack_class ORDER BY score DESC))"""
+    WINDOW curve AS (PARTITION BY model, attack_class),
+        down AS (PARTITION BY model, attack_class ORDER BY score DESC))"""
 
 ROC_CURVE = f"""
 SELECT model, attack_class,

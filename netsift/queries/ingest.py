@@ -83,4 +83,5 @@ def label_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each split's rows before and after label filtering and validation, and its columns."""
     tables = Tables(spark, data_dir)
-    return labelling.stack_splits(*(labelling.table_shape(rows, tables.taxonomy) for rows in (tables.train, tables.test)))
+    shapes = [labelling.table_shape(rows, tables.taxonomy) for rows in (tables.train, tables.test)]
+    return labelling.stack_splits(*shapes)

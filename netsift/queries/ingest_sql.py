@@ -43,7 +43,8 @@ _OUTCOMES = f"""(
     FROM (SELECT *, {_BY_NAME} FROM {_BODY}) LEFT JOIN attack_taxonomy USING (label))"""
 
 _TYPED = ", ".join(f'try_cast("{name}" AS {kind}) AS "{name}"' for name, kind in _TYPES.items())
-INGEST_CSV_CAPTURES = f"SELECT file_id, line_no, split, {_TYPED}, attack_class FROM {_OUTCOMES} WHERE outcome = 'loaded'"
+INGEST_CSV_CAPTURES = f"""
+SELECT file_id, line_no, split, {_TYPED}, attack_class FROM {_OUTCOMES} WHERE outcome = 'loaded'"""
 
 CSV_INGEST_AUDIT = f"""
 SELECT file_id, outcome, count(*) AS n_lines, min(line_no) AS first_line_no FROM {_OUTCOMES} GROUP BY ALL"""

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
@@ -102,3 +103,9 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]],
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def map_concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run ``step`` once for each distinct item, side by side, and return the results by item."""
+    distinct = list(dict.fromkeys(items))
+    return dict(zip(distinct, run_concurrently(spark, [partial(step, item) for item in distinct])))

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +16,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files that match a glob, last first.
+
+    Names cross from the JVM one by one as they are asked for, so the last few of a long list are cheap.
+    """
+    file_system, location = _locate(spark, pattern)
+    in_name_order = file_system.globStatus(location) or []
+    for position in reversed(range(len(in_name_order))):
+        yield in_name_order[position].getPath().getName()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

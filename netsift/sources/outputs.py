@@ -5,15 +5,15 @@ so a job that stops halfway changes nothing, and a rerun replaces the earlier ou
 renamed or deleted, which also makes this safe on object stores. A folder belongs to one job at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netsift.runtime import local_table, run_concurrently
+from netsift.runtime import local_table, map_concurrently
 from netsift.sources import files
 
 
@@ -40,38 +40,38 @@ class TableFolder:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side and return them as stored."""
-        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
-        return dict(zip(tables, run_concurrently(self.spark, writes)))
+        return map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
     def write_manifest(self, stored: Mapping[str, DataFrame]) -> DataFrame:
         """Record the names and row counts of stored tables in the table ``manifest``."""
-        counts = run_concurrently(self.spark, [rows.count for rows in stored.values()])
-        manifest = local_table(self.spark, zip(stored, counts), "table string, n_rows bigint")
+        counts = map_concurrently(self.spark, lambda name: stored[name].count(), stored)
+        manifest = local_table(self.spark, counts.items(), "table string, n_rows bigint")
         return self.write("manifest", manifest.coalesce(1))
 
 
 class OutputFolder:
-    """The published versions of one job's output, oldest first."""
+    """The published versions of one job's output. A version is named ``NUMBER.ATTEMPT.TAG``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _names(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/published")
+    def _names(self, pattern: str = "*") -> Iterator[str]:
+        return files.names_descending(self.spark, f"{self.path}/published/{pattern}")
 
     def _version(self, name: str) -> TableFolder:
         return TableFolder(self.spark, f"{self.path}/versions/{name}")
 
-    def versions(self) -> list[TableFolder]:
-        return [self._version(name) for name in self._names()]
+    def versions(self) -> Iterator[TableFolder]:
+        """The complete versions, newest first."""
+        return map(self._version, self._names())
 
     def current(self) -> TableFolder:
         """The newest complete version."""
-        versions = self.versions()
-        if not versions:
+        newest = next(self.versions(), None)
+        if newest is None:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return versions[-1]
+        return newest
 
     def read_appended(self, name: str) -> DataFrame:
         """The rows of the table ``name`` in all versions, for jobs whose versions add up rather than replace."""
@@ -80,17 +80,20 @@ class OutputFolder:
             raise FileNotFoundError(f"no table {name} has been published in {self.path}")
         return self.spark.read.parquet(*paths)
 
-    def tags(self) -> set[str]:
-        """The tags of all published versions, by which incremental jobs recognise a replayed input."""
-        return {name.split("-", 2)[2] for name in self._names()}
+    def has_tag(self, tag: str) -> bool:
+        """Whether a version has this tag, which is how incremental jobs recognise a replayed input."""
+        return any(self._names(f"*.{_checked(tag)}"))
 
     @contextmanager
     def publish(self, tag: str = "run") -> Iterator[TableFolder]:
         """Give an empty folder to write into, and publish it if the block ends without an error."""
-        if not tag.replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"a tag holds only letters, digits, '-' and '_', unlike {tag!r}")
-        names = self._names()
-        number = int(names[-1].split("-")[0]) + 1 if names else 0
-        name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{tag}"
+        number = int(next(self._names(), "0").split(".")[0]) + 1
+        name = f"{number:010d}.{uuid.uuid4().hex[:8]}.{_checked(tag)}"
         yield self._version(name)
         files.create_text(self.spark, f"{self.path}/published/{name}", "")
+
+
+def _checked(tag: str) -> str:
+    if not re.fullmatch(r"[\w-]+", tag):
+        raise ValueError(f"a tag holds only letters, digits, '-' and '_', unlike {tag!r}")
+    return tag

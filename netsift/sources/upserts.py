@@ -27,7 +27,7 @@ class UpsertTable:
 
         The order of merges does not matter, so those with different tags may run side by side.
         """
-        if tag not in self.output.tags():
+        if not self.output.has_tag(tag):
             with self.output.publish(tag) as version:
                 version.write_all({"changes": self._newest(changes), **side_tables})
 
@@ -47,7 +47,7 @@ class UpsertTable:
 
     def _live_paths(self) -> list[str]:
         paths = []
-        for version in reversed(self.output.versions()):
+        for version in self.output.versions():
             if version.has("snapshot"):
                 return [*paths, version.table_path("snapshot")]
             paths.append(version.table_path("changes"))

@@ -50,11 +50,11 @@ def start_feature_drift(
     """Keep each feature's mean per UTC day, and its ``shift`` from training in units of the saved scale."""
     preprocessor.check_input(records)
     once = drop_copies(valid_records(records).where(F.isnotnull("seen_at")))
-    means = Summarizer.mean(F.col("features")).alias("means")
+    features = array_to_vector(preprocessor.unscaled().vector()).alias("features")
     daily = (
-        once.select(utc_date("seen_at").alias("seen_date"), array_to_vector(preprocessor.unscaled().vector()).alias("features"))
+        once.select(utc_date("seen_at").alias("seen_date"), features)
         .groupBy("seen_date")
-        .agg(F.count("*").alias("n"), means)
+        .agg(F.count("*").alias("n"), Summarizer.mean(F.col("features")).alias("means"))
         .select("seen_date", "n", F.posexplode(vector_to_array("means")).alias("position", "day_mean"))
     )
     saved = [{"name": each.name, "mean": each.mean, "scale": each.scale} for each in preprocessor.features]

@@ -53,7 +53,7 @@ def start_stream(
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id:012d}"
-        if tag in output.tags():
+        if output.has_tag(tag):
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

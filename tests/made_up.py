@@ -146,7 +146,8 @@ def capture_lines(files: dict[int, list[str | None]], split: str = "train") -> l
 
 def _captures() -> list[dict]:
     header, backwards, widened = ",".join(LABELLED_COLUMNS), LABELLED_COLUMNS[::-1], ("x", *LABELLED_COLUMNS, "x")
-    numbers = ("", '""', '"7"', "-7", "007", "+7", " 7", "7 ", "7.", ".5", "2.5", "1e3", "NaN", "-", "٣", '"1,2"', "7\x85")
+    numbers = ("", '""', '"7"', "-7", "007")
+    numbers += ("+7", " 7", "7 ", "7.", ".5", "2.5", "1e3", "NaN", "-", "٣", '"1,2"', "7\x85")
     extremes = (2**63 - 1, 2**63, -(2**63), -(2**63) - 1, "0" * 30 + "1", "0." + "3" * 30)
     texts = ("", '""', '"a,b"', '"tag""7"""', 'tag"7"', '"open', '"a"b', " http", '"' + 'x""' * 20_000 + '"')
     body = [

@@ -47,7 +47,8 @@ def test_deep_random_trees_are_walked_and_explained_exactly(spark, n_rows):
     trees = [tree(_random_split(chance, 7)) for _ in range(3)]
     forest = Forest.from_table(_tree_table(spark, trees))
     matrix = np.random.default_rng(7).integers(0, 5, (n_rows, 6)).astype(float)
-    np.testing.assert_allclose(forest.probabilities(matrix), [brute_force.forest_probabilities(trees, x) for x in matrix])
+    expected = [brute_force.forest_probabilities(trees, x) for x in matrix]
+    np.testing.assert_allclose(forest.probabilities(matrix), expected)
     expected = [brute_force.shapley_values(trees, x) for x in matrix]
     np.testing.assert_allclose(shapley.all_contributions(forest, matrix), expected, atol=1e-13)
 
@@ -116,7 +117,7 @@ def test_shapley_importance_is_the_mean_magnitude(spark, odd_dir):
     inputs = _standardized(Tables(spark, odd_dir).test, "conn_id")
     expected = np.mean([abs(brute_force.shapley_values(TREES, x)) for x in inputs.values()], axis=0)
     found = detection.shap_importance(spark, odd_dir).orderBy("rank").collect()
-    assert [row.feature for row in found] == sorted(NAMES, key=lambda name: (-expected[:, NAMES.index(name)].sum(), name))
+    assert [row.feature for row in found] == [name for _, name in sorted(zip(-expected.sum(axis=0), NAMES))]
     for row in found:
         by_class = expected[:, NAMES.index(row.feature)]
         np.testing.assert_allclose(row[1:7], [*by_class, by_class.mean()], atol=1e-14)

@@ -51,7 +51,8 @@ def test_baseline_metrics_agree_with_the_stored_predictions(spark, tables, tmp_p
 
 def test_tuning_searches_a_sample_and_refits_the_winner_on_all_rows(spark, tables, tmp_path):
     (result,) = tune_forest(tables.usable_train, tables.usable_test, str(tmp_path), [STUMP, FOREST], 600).collect()
-    assert (result.n_search, result.n_train, result.n_trees, result.max_depth) == (600, tables.usable_train.count(), 20, 7)
+    assert (result.n_search, result.n_train) == (600, tables.usable_train.count())
+    assert (result.n_trees, result.max_depth) == (20, 7)
     assert result.cv_f1 >= 0.9 and result.accuracy >= 0.8
     forest = Detector.load(spark, str(tmp_path)).forest
     assert len(forest.roots) == 20
@@ -74,7 +75,8 @@ def test_the_study_publishes_outputs_that_agree_with_each_other(spark, tables, t
 
     manifest = dict(stored.read("manifest").collect())
     sizes = {"classes": 10, "flags": 6, "histograms": 600, "correlations": 153, "projection": tuned.n_train}
-    sizes |= {"confusion": 25, "class_report": 5, "importances": tuned.n_features, "comparison": 3, "learning_curve": 14}
+    sizes |= {"confusion": 25, "class_report": 5, "importances": tuned.n_features}
+    sizes |= {"comparison": 3, "learning_curve": 14}
     assert sizes.items() <= manifest.items()
     assert manifest["quarantine"] == tables.splits.count() - tuned.n_train - tuned.n_test
 

@@ -54,5 +54,8 @@ def test_the_aggregation_of_moments_is_small_enough_to_stay_fused(spark, small_d
         ingest.csv_ingest_audit,
     ],
 )
-def test_no_cross_joins_and_no_single_partition(spark, small_dir, plan_of, query):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, small_dir)))
+def test_no_cross_joins_and_only_slice_totals_in_a_single_partition(spark, small_dir, plan_of, query):
+    plan = plan_of(query(spark, small_dir), "simple")
+    assert not re.search("Cartesian|NestedLoop", plan)
+    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
+        assert "HashAggregate(keys=[_slice" in gathered

@@ -1,6 +1,7 @@
 """Streams that get their rows in shuffled batches, and crash in between, end with the batch result."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -54,7 +55,7 @@ def run_over_table(spark, tmp_path, run_with_crashes):
             lambda batch: made_up.add_file(tmp_path, name, rows[batch::3]),
             lambda: start(Tables(spark, str(tmp_path)).stream(name, schema), output_dir),
         )
-        assert len(OutputFolder(spark, output_dir).versions()) == 3
+        assert len(list(OutputFolder(spark, output_dir).versions())) == 3
         return output_dir
 
     return run
@@ -66,7 +67,7 @@ def detector(spark, odd_dir):
 
 
 def test_scoring(spark, odd_dir, detector, run_over_table):
-    output_dir = run_over_table("live_connections", LIVE_SCHEMA, lambda *io: detection.start_scoring(detector, *io))
+    output_dir = run_over_table("live_connections", LIVE_SCHEMA, partial(detection.start_scoring, detector))
     predictions = detection.read_predictions(spark, output_dir)
     assert_same_rows(predictions, run_sql(streams_sql.STREAM_SCORE_CONNECTIONS, odd_dir))
     quarantine = OutputFolder(spark, output_dir).read_appended("quarantine")
@@ -75,7 +76,7 @@ def test_scoring(spark, odd_dir, detector, run_over_table):
 
 
 def test_alert_counts(spark, odd_dir, detector, run_over_table):
-    output_dir = run_over_table("live_connections", LIVE_SCHEMA, lambda *io: detection.start_alert_counts(detector, *io))
+    output_dir = run_over_table("live_connections", LIVE_SCHEMA, partial(detection.start_alert_counts, detector))
     assert_same_rows(detection.read_alert_counts(spark, output_dir), run_sql(streams_sql.STREAM_ALERT_COUNTS, odd_dir))
 
 

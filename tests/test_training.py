@@ -150,14 +150,16 @@ def test_grid_scores_equal_those_of_separate_fits(training, folded, monkeypatch)
     for row, settings in zip(found, candidates[:2]):
         scores = [row.f1_fold0, row.f1_fold1, row.f1_fold2]
         assert row.f1_fold1 == pytest.approx(_scores(settings, rest, folded.where("fold = 1")).f1)
-        assert (row.n_rows, row.mean_f1, row.std_f1) == pytest.approx((training.n_rows, np.mean(scores), np.std(scores)))
+        assert row.n_rows == training.n_rows
+        assert (row.mean_f1, row.std_f1) == pytest.approx((np.mean(scores), np.std(scores)))
     assert [row.rank for row in sorted(found, key=lambda row: (-row.mean_f1, row.candidate))] == [1, 2, 3]
     assert found[2].rank == found[0].rank + 1
 
 
 def test_the_learning_curve_fits_prefixes_of_the_other_folds(tables, training, folded):
     settings = TreeSettings(max_depth=2)
-    curve = {row[:2]: row for row in selection.learning_curve(tables.usable_train, training.preprocessor, settings).collect()}
+    points = selection.learning_curve(tables.usable_train, training.preprocessor, settings).collect()
+    curve = {row[:2]: row for row in points}
     assert len(curve) == 14
     size = 2 * training.n_rows // 3 * 40 // 100
     prefix = folded.where("fold <> 2").orderBy("conn_id").limit(size)
