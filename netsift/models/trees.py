@@ -57,9 +57,14 @@ def _as_detector(training: TrainingSet, unscaled: Forest) -> Detector:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A single tree that sees every row and considers every feature at each split."""
+    """A single, unpruned tree that sees every row and considers every feature at each split.
+
+    MLlib undoes a split whose leaves all predict the same class, which would coarsen most rows' probabilities.
+    So the tree grows ``look_ahead`` levels further, where those leaves come to differ, and is then cut back.
+    """
 
     max_depth: int = 15
+    look_ahead: int = 7
     max_bins: int = 128
     seed: int = SEED
 
@@ -85,15 +90,16 @@ class TreeSettings:
         return local_table(training.spark, rows, schema)
 
     def _grow(self, training: TrainingSet) -> Forest:
-        return _grow(
+        deeper = _grow(
             training,
             numTrees=1,
             bootstrap=False,
             featureSubsetStrategy="all",
-            maxDepth=self.max_depth,
+            maxDepth=max(self.max_depth, min(self.max_depth + self.look_ahead, DEEPEST)),
             maxBins=self.max_bins,
             seed=self.seed,
         )
+        return deeper.cut(n_trees=1, max_depth=self.max_depth, min_split=2)
 
 
 @dataclass(frozen=True)

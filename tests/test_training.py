@@ -105,6 +105,12 @@ def test_following_the_rules_reproduces_every_count_and_prediction(spark, small_
     assert np.mean([row.true_class == row.predicted_class for row in predictions.values()]) >= 0.8
 
 
+def test_a_tree_stops_only_at_pure_nodes_or_its_depth(spark, small_dir):
+    rules = TreeSettings(max_depth=6).rules(TrainingSet.of(Tables(spark, small_dir).usable_train))
+    mixed_leaves = [row for row in rules.collect() if row.feature is None and np.count_nonzero(row[3:8]) > 1]
+    assert {len(row.path) - 1 for row in mixed_leaves} == {6}
+
+
 def test_a_forest_depends_on_its_seed_but_not_on_storage_or_difficulty(spark, tables, training):
     grown = SMALL_FOREST.fit(training).forest
     restored = tables.usable_train.withColumn("difficulty", F.col("y")).repartition(5)
