@@ -120,17 +120,20 @@ def class_correlations(train: DataFrame) -> DataFrame:
     return named.withColumns({"corr": snap_to_zero(F.col("corr")), "is_engineered": is_engineered()})
 
 
+def _is_out_of_range(moments: DataFrame) -> Column:
+    """True where a number's ``value`` lies outside the range that ``moments`` has for its ``slot``."""
+    one_per_number = moments.where(~is_indicator()).collect()
+    ranges = {row.slot: (row.low, row.high) for row in one_per_number}
+    lows, highs = zip(*[ranges.get(slot, (None, None)) for slot in range(len(SLOTS))])
+    low, high = (F.get(constant_array(bounds, "double"), "slot") for bounds in (lows, highs))
+    return (low - F.col("value") > RANGE_TOLERANCE) | (F.col("value") - high > RANGE_TOLERANCE)
+
+
 def feature_shift(train: DataFrame, test: DataFrame) -> DataFrame:
     """Per model feature of ``train``: mean and deviation of standardized ``test``, and its rows out of range."""
     train_moments = materialize(slot_moments(train))
-    one_per_number = train_moments.where(~is_indicator()).select("slot", "low", "high")
-    outside = (F.col("low") - F.col("value") > RANGE_TOLERANCE) | (F.col("value") - F.col("high") > RANGE_TOLERANCE)
-    test_moments = materialize(
-        _slot_values(test)
-        .join(F.broadcast(one_per_number), "slot", "left")
-        .groupBy("slot", "category")
-        .agg(*_moments(), F.count_if(outside).alias("n_outside"))
-    )
+    n_outside = F.count(F.when(_is_out_of_range(train_moments), 1)).alias("n_outside")
+    test_moments = materialize(_slot_values(test).groupBy("slot", "category").agg(*_moments(), n_outside))
     fitted = _whole_table_moments(train_moments).select(
         "slot", "category", F.col("mean").alias("centre"), _scale().alias("scale"), F.col("low").alias("train_low")
     )

@@ -1,4 +1,4 @@
-"""Judging logged model scores against the labelled test split."""
+"""Evaluating logged model scores against the labelled test split."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -24,7 +24,7 @@ _UNSEEN_KEY = ("column_name", "category")
 def start_model_metrics(
     scores: DataFrame, truth: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each model's metrics over all its distinct scores so far, judged by the static mapped ``truth``."""
+    """Keep each model's metrics over all its distinct scores so far, against the static mapped ``truth``."""
     cases = drop_copies(logged_predictions(scores), ["model", "conn_id"]).join(truth.select("conn_id", "y"), "conn_id")
     return start_snapshots(class_margins(cases), output_dir, "metrics", metrics_of_margins, every)
 

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from netsift.models import selection, trees
+from netsift.models.explanations import shapley_values
 from netsift.models.logistic import LogisticSettings
 from netsift.models.training_set import TrainingSet
 from netsift.models.trees import ForestSettings, TreeSettings
 from netsift.operators.folds import stratified_folds
-from netsift.operators.metrics import weighted_metrics
 from netsift.queries import detection
 from netsift.queries import training as queries
 from netsift.schema import CLASSES
@@ -43,7 +43,7 @@ def _matrix(usable, names):
 
 
 def _scores(settings, training, held_out):
-    return weighted_metrics(selection.predict(settings.fit(training), held_out), by=()).first()
+    return selection.evaluate(settings.fit(training), held_out)
 
 
 def test_logistic_fits_reach_the_exact_minimizer(spark, odd_dir, tables, training):
@@ -118,6 +118,17 @@ def test_a_forest_depends_on_its_seed_but_not_on_storage_or_difficulty(spark, ta
     assert replace(SMALL_FOREST, seed=1).fit(training).forest.feature.tolist() != grown.feature.tolist()
 
 
+def test_a_fully_grown_forest_can_be_explained(tables, training):
+    detector = ForestSettings(n_trees=3).fit(training)
+    for row in shapley_values(detector, tables.usable_test).collect():
+        assert row.base_value + sum(row.contributions) == pytest.approx(row.probability, abs=1e-9)
+
+
+def test_a_leaf_share_bounds_the_size_of_trees(training):
+    forest = ForestSettings(n_trees=3, min_leaf_share=0.1).fit(training).forest
+    assert forest.class_weights.sum(axis=1).min() >= 0.1 * training.n_rows
+
+
 def test_the_default_forest_is_accurate_on_held_out_rows(spark, small_dir):
     predictions = queries.random_forest_predictions(spark, small_dir).collect()
     assert len(predictions) == Tables(spark, small_dir).usable_test.count()
