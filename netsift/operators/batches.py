@@ -1,21 +1,32 @@
 """Run NumPy code on Arrow batches, for the few steps that built-in expressions cannot do at a fair cost."""
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-import netsift
-
 Batches = Iterator[pa.RecordBatch]
 
 
+def send_code_along() -> None:
+    """Make the tasks carry the parts of this package that they run, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules["netsift"])
+
+
+def batch_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """A function of Arrow arrays as a column expression."""
+    send_code_along()
+    return F.arrow_udf(lambda *columns: function(*columns), result_type)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` that sends this package's code along, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(netsift)
+    """``mapInArrow`` for a function of this package."""
+    send_code_along()
     return rows.mapInArrow(function, schema)
 
 

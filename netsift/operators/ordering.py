@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.functions.numbers import constant_array
-from netsift.runtime import materialize
+from netsift.runtime import materialize, shuffle_partitions
 
 _SLICE, _GROUP = "_slice", "_group"
 
@@ -45,7 +45,7 @@ def _slice_bounds(rows: DataFrame, key: str) -> list[float]:
 
     The sample only balances the work. Any bounds give the same results.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(rows.sparkSession)
     n_slices = min(max(_MIN_SLICES, _SLICES_PER_PARTITION * n_partitions), _MAX_SLICES)
     share = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(rows.count(), 1))
     keys = np.sort(rows.select(F.col(key).cast("double")).sample(share, seed=0).toArrow()[0].to_numpy())

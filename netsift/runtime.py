@@ -58,6 +58,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint it forgets its partitions, but it is small, cheap to count and readable column by column.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a table that is small by nature, failing rather than truncating if it is not."""
     collected = rows.limit(max_rows + 1).collect()
