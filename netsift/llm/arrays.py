@@ -23,6 +23,12 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def byte_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> pa.Array:
+    """A binary column of copies of these stretches of ``data``, which may overlap."""
+    content = data.tobytes()
+    return pa.array([content[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
+
+
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a column of non-null lists end to end, and the lists' lengths."""
     return np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists)).astype(np.int64)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsift.llm import mixing, packing, simhash
+from netsift.llm import mixing, packing, simhash, transactions, warc
 from netsift.llm.digest_index import DigestIndex
+from netsift.llm.embeddings import near_duplicate_vectors
 from netsift.llm.language import LanguageModel
+from netsift.llm.repeats import remove_repeats
 from netsift.runtime import scratch_folder, spread
 from netsift.sources.outputs import TableFolder
 
@@ -31,6 +33,38 @@ def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.bucket_by_length(checked).select(*checked.columns, "sequence_id", offset, "bucket", "batch")
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50-byte strings of earlier ones, and a digest of what remains."""
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it comes back from WARC files: its payload's size and digest, and the page that it revisits."""
+    records = transactions.page_records(TableFolder(spark, data_dir).read("pages"))
+    archives = warc.write_archives(records, scratch_folder(spark, "archives"))
+    captures = transactions.assemble_captures(warc.read_records(archives, http_payloads=False)).select(
+        "capture_id",
+        transactions.metadata_field("page-id").cast("bigint").alias("page_id"),
+        *[f"response.{name}" for name in ("record_type", "refers_to", "payload_bytes", "payload_digest")],
+        F.size("requests").alias("n_requests"),
+    )
+    original_page = F.when(F.isnotnull("refers_to"), F.col("original.page_id")).alias("refers_to")
+    return transactions.resolve_revisits(captures).select(
+        "page_id", "original.payload_bytes", "original.payload_digest", "record_type", original_page, "n_requests"
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.98 or more within its label, and its group."""
+    return near_duplicate_vectors(TableFolder(spark, data_dir).read("embeddings"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, found by filling a new digest index in two increments."""
     index = DigestIndex(spark, scratch_folder(spark, "digests"))

@@ -22,7 +22,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
     """
     fan_outs = F.broadcast(_fan_outs(rows, key, spread_by))
     n_salts = F.coalesce(_FAN_OUT, F.lit(1))
-    salted = rows.join(fan_outs, key, "left").withColumn(_SALT, F.pmod(F.xxhash64(spread_by), n_salts))
+    draw = F.xxhash64(spread_by)
+    # Null keys match nothing, so they may go anywhere.
+    salted = rows.join(fan_outs, key, "left").withColumn(_SALT, F.nvl2(F.col(key), F.pmod(draw, n_salts), draw))
     copied = table.join(fan_outs, key, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.drop(_FAN_OUT).join(copied.drop(_FAN_OUT), [key, _SALT], how).drop(_SALT)
 

@@ -1,0 +1,12 @@
+"""Let Python tasks reach a shared folder on any file system that PyArrow supports (mounted, HDFS, S3, GCS, Azure)."""
+
+from urllib.parse import quote, urlparse
+
+from pyarrow.fs import FileSystem, LocalFileSystem
+
+
+def locate(location: str) -> tuple[FileSystem, str]:
+    """The file system and the path within it for a location as Spark spells it."""
+    if not urlparse(location).scheme:
+        return LocalFileSystem(), location
+    return FileSystem.from_uri(quote(location, safe=":/@"))
