@@ -22,9 +22,11 @@ def _taxonomy(spark: SparkSession, options: argparse.Namespace) -> Taxonomy:
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = StudySettings().with_forests(min_leaf_share=options.min_leaf_share)
+    settings = StudySettings().with_forests(
+        min_leaf_share=options.min_leaf_share, max_rows_per_tree=options.max_rows_per_tree
+    )
     paths = options.train_csv, options.test_csv, options.output_dir
-    return run_study(spark, *paths, _taxonomy(spark, options), settings, options.multiline)
+    return run_study(spark, *paths, _taxonomy(spark, options), settings, options.multiline, options.tolerant)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -56,6 +58,8 @@ def _parser() -> argparse.ArgumentParser:
 
     study = add_command("study", _study, "profile, train, tune, evaluate and save a detector", "train_csv", "test_csv")
     study.add_argument("--min-leaf-share", type=float, default=0.0, help="least share of the rows in a forest's leaf")
+    study.add_argument("--max-rows-per-tree", type=int, help="size of each tree's bootstrap sample; default: all rows")
+    study.add_argument("--tolerant", action="store_true", help="read numbers however they are written, such as 0.0")
     score = add_command("score", _score, "classify raw records with a saved detector", "detector_dir", "records")
     score.add_argument("--csv", action="store_true", help="the records are headed CSV rather than Parquet")
     ingest = add_command("ingest", _ingest, "load the CSV capture files under landing_dir/split=NAME/", "landing_dir")
@@ -69,5 +73,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its summary. Spark's own settings come from ``spark-submit`` or its defaults."""
     options = _parser().parse_args(arguments)
-    spark = tune_session(SparkSession.builder.appName("netsift").getOrCreate())
+    builder = SparkSession.builder.appName("netsift").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    spark = tune_session(builder.getOrCreate())
     options.job(spark, options).show(truncate=False)

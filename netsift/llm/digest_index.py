@@ -51,7 +51,10 @@ class DigestIndex:
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The distinct digests that the index lacks, each with its smallest ``doc_id`` as ``keep_id``."""
         firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
-        return self._merged(firsts, "left_anti")
+        index = self.entries.hint("merge")
+        # Naming the aggregate in the condition keeps Spark from joining first, with all copies of a text in one task.
+        is_seen = (firsts.digest == index.digest) & firsts.keep_id.isNotNull()
+        return self._in_buckets(firsts).join(index, is_seen, "left_anti")
 
     def deduplicate(self, docs: DataFrame, increments: int = 1, keep: Sequence[str] = ()) -> DataFrame:
         """Add a delivery, and give ``doc_id``, the ``keep`` columns, ``digest``, ``keep_id``, ``group_size``, ``kept``.
@@ -67,13 +70,14 @@ class DigestIndex:
         digests = stored(identified.select("doc_id", *keep, text_digest("text").alias("digest")))
         for part in _by_ascending_id(digests, increments):
             self.unseen(part).write.insertInto(self.table)
-        groups = self._merged(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner")
+        sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+        groups = self._in_buckets(sizes).join(self.entries.hint("merge"), "digest")
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
         return lookup(digests, groups, "digest", "doc_id").select(*digests.columns, "keep_id", "group_size", kept)
 
-    def _merged(self, per_digest: DataFrame, how: str) -> DataFrame:
-        """Join bucket by bucket, which also makes an append write one file per bucket."""
-        return per_digest.repartition(self.n_buckets, "digest").join(self.entries.hint("merge"), "digest", how)
+    def _in_buckets(self, per_digest: DataFrame) -> DataFrame:
+        """Partitioned like the index, so a join goes bucket by bucket and an append writes one file for each."""
+        return per_digest.repartition(self.n_buckets, "digest")
 
 
 def _by_ascending_id(rows: DataFrame, n_parts: int) -> list[DataFrame]:

@@ -1,15 +1,18 @@
 """A detector is a preprocessor and a forest: everything needed to classify raw connection records."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from netsift.functions.classes import class_name, likeliest_within
-from netsift.models.forest import Forest
+from netsift.models.forest import Forest, TreeBlock, mean_over_trees
 from netsift.models.preprocessor import Preprocessor
-from netsift.operators.batches import map_vectors
+from netsift.operators.batches import map_vectors, to_vectors
 from netsift.runtime import collect_bounded, local_table, run_concurrently, spread
 from netsift.schema import CLASSES
 from netsift.sources.outputs import OutputFolder, TableFolder
@@ -49,7 +52,7 @@ class Detector:
     forest: Forest
 
     def __post_init__(self):
-        if self.forest.feature.max() >= len(self.preprocessor.features):
+        if self.forest.n_features > len(self.preprocessor.features):
             raise ValueError("the forest splits on a feature that the preprocessor does not make")
 
     @classmethod
@@ -61,7 +64,7 @@ class Detector:
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The tables to write into a folder to save the detector."""
-        return {**preprocessor_tables(spark, self.preprocessor), FOREST_TABLE: self.forest.to_table(spark)}
+        return {**preprocessor_tables(spark, self.preprocessor), FOREST_TABLE: self.forest.trees}
 
     def vectors(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the forest's input, ``features``, ready for costly work on every core."""
@@ -70,7 +73,7 @@ class Detector:
 
     def score(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``probability``, an array in class order."""
-        return map_vectors(self.vectors(records, keep), self.forest.probabilities, "probability")
+        return score_with_each({"probability": self}, records, keep)
 
     def classify(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """:meth:`score`, plus the class code ``prediction``, ``predicted_class`` and its ``confidence``."""
@@ -78,3 +81,16 @@ class Detector:
         return decided.withColumns(
             {"predicted_class": class_name("prediction"), "confidence": F.get("probability", "prediction")}
         )
+
+
+def score_with_each(detectors: Mapping[str, Detector], records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and, under each detector's name, its array of probabilities, in one pass."""
+
+    def scorer(detector: Detector) -> Callable[[np.ndarray], pa.Array]:
+        detector.preprocessor.check_input(records)
+        blocks = detector.forest.blocks
+        return lambda matrix: to_vectors(mean_over_trees(blocks, TreeBlock.probabilities, matrix))
+
+    scorers = {name: scorer(detector) for name, detector in detectors.items()}
+    inputs = [detector.preprocessor.vector().alias(name) for name, detector in detectors.items()]
+    return map_vectors(spread(records).select(*keep, *inputs), scorers, ArrayType(DoubleType()))

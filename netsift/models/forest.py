@@ -4,76 +4,58 @@ The table form has one row per tree: ``tree_id`` and ``nodes``, root first. A re
 its feature at ``feature_pos`` is at most ``threshold``. In a leaf, the position and both children are -1.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsift.operators.batches import to_matrix, to_vectors
+from netsift.operators.batches import Batches, map_batches, to_matrix, to_vectors
+from netsift.runtime import scratch_folder
 from netsift.schema import CLASSES
+from netsift.sources.task_files import locate
 
 LEAF = -1
+BLOCK_BYTES = 128 * 2**20
+TREES = (
+    "tree_id bigint, nodes array<struct<"
+    "feature_pos: bigint, threshold: double, left_child: int, right_child: int, class_weights: array<double>>>"
+)
 
-# A forest is sent to every task that scores with it. This many nodes take about 1.4 GB.
-MAX_NODES = 20_000_000
-
+_NODE_BYTES = 112
 _WALKS_PER_CHUNK = 16_384
 _STEPS_BETWEEN_CHECKS = 5
 
 
-def check_forest_size(n_nodes: int) -> None:
-    """Refuse a forest that is too large to send to every task."""
-    if n_nodes > MAX_NODES:
-        raise ValueError(f"a forest may have {MAX_NODES:,} nodes; lower max_depth or raise min_leaf_share")
-
-
 @dataclass(frozen=True, eq=False)
-class Forest:
-    """The nodes of all trees in flat arrays. Each tree's nodes are consecutive, and a leaf is its own child."""
+class TreeBlock:
+    """The nodes of some trees in flat arrays. Each tree's nodes are consecutive, and a leaf is its own child."""
 
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     class_weights: np.ndarray
+    class_shares: np.ndarray
 
     @classmethod
-    def from_table(cls, trees: DataFrame) -> "Forest":
-        nodes = trees.select("tree_id", F.posexplode("nodes").alias("node_no", "node"))
-        return cls.from_nodes(nodes.select("tree_id", "node_no", "node.*"))
-
-    @classmethod
-    def from_nodes(cls, nodes: DataFrame) -> "Forest":
-        """Load one row per node: ``tree_id``, ``node_no`` within the tree, and the fields of the table form."""
-        table = nodes.limit(MAX_NODES + 1).toArrow().sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
-        check_forest_size(table.num_rows)
-        weights = table["class_weights"].combine_chunks()
-        if weights.value_lengths().unique().to_pylist() != [len(CLASSES)]:
-            raise ValueError(f"a forest needs at least one tree, and {len(CLASSES)} class weights in every node")
-        node_no, feature, left, right = (
-            table[name].to_numpy().astype(np.int64) for name in ("node_no", "feature_pos", "left_child", "right_child")
+    def from_arrow(cls, trees: pa.Array) -> "TreeBlock":
+        """From the column ``nodes`` of the table form."""
+        nodes, sizes = trees.flatten(), trees.value_lengths().to_numpy()
+        if nodes.field("class_weights").value_lengths().unique().to_pylist() != [len(CLASSES)]:
+            raise ValueError(f"a forest needs {len(CLASSES)} class weights in every node")
+        feature, threshold, left, right = (
+            nodes.field(name).to_numpy() for name in ("feature_pos", "threshold", "left_child", "right_child")
         )
-        in_tree = np.where(feature == LEAF, node_no, [left, right])
-        children = np.ascontiguousarray((in_tree + np.arange(len(node_no)) - node_no).T)
-        return cls(np.flatnonzero(node_no == 0), feature, table["threshold"].to_numpy(), children, to_matrix(weights))
+        roots, weights = np.cumsum(sizes) - sizes, to_matrix(nodes.field("class_weights"))
+        children = np.where(feature == LEAF, np.arange(len(nodes)), np.repeat(roots, sizes) + [left, right]).T.copy()
+        return cls(roots, feature, threshold, children, weights, weights / weights.sum(axis=1, keepdims=True))
 
-    @classmethod
-    def joined(cls, forests: Sequence["Forest"]) -> "Forest":
-        """One forest with the trees of all, in order."""
-        starts = np.cumsum([0, *(len(each.feature) for each in forests)])
-        check_forest_size(starts[-1])
-        return cls(
-            np.concatenate([each.roots + start for each, start in zip(forests, starts)]),
-            np.concatenate([each.feature for each in forests]),
-            np.concatenate([each.threshold for each in forests]),
-            np.concatenate([each.children + start for each, start in zip(forests, starts)]),
-            np.concatenate([each.class_weights for each in forests]),
-        )
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
+    def to_arrow(self) -> pa.Array:
         bounds = np.append(self.roots, len(self.feature))
         in_tree = self.children.T - np.repeat(self.roots, np.diff(bounds))
         left, right = np.where(self.feature == LEAF, LEAF, in_tree).astype(np.int32)
@@ -81,14 +63,12 @@ class Forest:
             [self.feature, self.threshold, left, right, to_vectors(self.class_weights)],
             ["feature_pos", "threshold", "left_child", "right_child", "class_weights"],
         )
-        trees = {"tree_id": np.arange(len(self.roots)), "nodes": pa.ListArray.from_arrays(bounds, nodes)}
-        # One batch per tree keeps each task's share of a large forest within Spark's message size.
-        return spark.createDataFrame(pa.Table.from_batches(pa.table(trees).to_batches(max_chunksize=1)))
+        return pa.ListArray.from_arrays(bounds, nodes)
 
-    def cut(self, n_trees: int, max_depth: int, min_split: int) -> "Forest":
-        """The first trees, as they would be had growth stopped at that depth and in nodes with fewer rows."""
+    def cut(self, max_depth: int, min_split: int) -> "TreeBlock":
+        """The trees as they would be had growth stopped at that depth and in nodes with fewer rows."""
         kept, splits = np.zeros((2, len(self.feature)), dtype=bool)
-        level = self.roots[:n_trees]
+        level = self.roots
         kept[level] = True
         for _ in range(max_depth):
             level = level[(self.feature[level] != LEAF) & (self.class_weights[level].sum(axis=1) >= min_split)]
@@ -96,29 +76,20 @@ class Forest:
             level = self.children[level].ravel()
             kept[level] = True
         renumbered = np.cumsum(kept) - 1
-        return Forest(
-            renumbered[self.roots[:n_trees]],
+        return TreeBlock(
+            renumbered[self.roots],
             np.where(splits, self.feature, LEAF)[kept],
             self.threshold[kept],
             np.where(splits[:, None], renumbered[self.children], renumbered[:, None])[kept],
             self.class_weights[kept],
+            self.class_shares[kept],
         )
 
-    def standardized(self, means: np.ndarray, scales: np.ndarray) -> "Forest":
-        """Restate thresholds on unscaled features as thresholds on standardized ones."""
-        threshold = (self.threshold - means[self.feature]) / scales[self.feature]
-        return replace(self, threshold=np.where(self.feature == LEAF, 0.0, threshold))
-
-    def class_shares(self) -> np.ndarray:
-        """Each node's class weights divided by their sum."""
-        return self.class_weights / self.class_weights.sum(axis=1, keepdims=True)
-
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
         """For each row of features, the mean over trees of the class shares in its leaf."""
-        shares = self.class_shares()
         step = max(1, _WALKS_PER_CHUNK // len(self.roots))
         chunks = (matrix[start : start + step] for start in range(0, len(matrix), step))
-        return np.concatenate([shares.take(self._leaves(chunk), axis=0).mean(axis=0) for chunk in chunks])
+        return np.concatenate([self.class_shares.take(self._leaves(chunk), axis=0).mean(axis=0) for chunk in chunks])
 
     def _leaves(self, matrix: np.ndarray) -> np.ndarray:
         """Walk all rows down all trees in step, now and then dropping the walks that have ended."""
@@ -135,3 +106,74 @@ class Forest:
             going_on = np.flatnonzero(self.feature.take(node) != LEAF)
             walk, node, row_start = walk.take(going_on), node.take(going_on), row_start.take(going_on)
         return reached.reshape(len(self.roots), n_rows)
+
+
+def mean_over_trees(blocks: Iterable[TreeBlock], mean_of_block: Callable[..., np.ndarray], *arguments) -> np.ndarray:
+    """Combine what ``mean_of_block(block, *arguments)`` gives for each block into the mean over the whole forest."""
+    mean, n_trees = 0.0, 0
+    for block in blocks:
+        n_trees += len(block.roots)
+        mean = mean + (mean_of_block(block, *arguments) - mean) * (len(block.roots) / n_trees)
+    return mean
+
+
+@dataclass(frozen=True)
+class _StoredBlocks:
+    """Blocks of about ``max_nodes`` nodes, which a task reads one after another from a shared Parquet table."""
+
+    folder: str
+    max_nodes: int
+
+    def __iter__(self) -> Iterator[TreeBlock]:
+        file_system, folder = locate(self.folder)
+        trees, n_nodes = [], 0
+        for path in sorted(pq.ParquetDataset(folder, filesystem=file_system).files):
+            for tree in pq.ParquetFile(path, filesystem=file_system).iter_batches(1, columns=["nodes"]):
+                if trees and n_nodes + len(tree["nodes"][0]) > self.max_nodes:
+                    yield TreeBlock.from_arrow(pa.concat_arrays(trees))
+                    trees, n_nodes = [], 0
+                trees.append(tree["nodes"])
+                n_nodes += len(tree["nodes"][0])
+        yield TreeBlock.from_arrow(pa.concat_arrays(trees))
+
+
+@dataclass(frozen=True, eq=False)
+class Forest:
+    """A forest of any size: the table ``trees``, with at most ``n_nodes`` nodes that use ``n_features`` features."""
+
+    trees: DataFrame
+    n_nodes: int
+    n_features: int
+
+    @classmethod
+    def from_table(cls, trees: DataFrame) -> "Forest":
+        n_nodes, last = trees.select(F.sum(F.size("nodes")), F.max(F.array_max("nodes.feature_pos"))).first()
+        if not n_nodes:
+            raise ValueError("a forest needs at least one tree")
+        return cls(trees.select("tree_id", "nodes"), n_nodes, last + 1)
+
+    def first(self, n_trees: int) -> "Forest":
+        """The trees numbered below ``n_trees``."""
+        return replace(self, trees=self.trees.where(F.col("tree_id") < n_trees))
+
+    def cut(self, max_depth: int, min_split: int) -> "Forest":
+        """:meth:`TreeBlock.cut` for all trees, where they lie."""
+
+        def cut_trees(batches: Batches) -> Batches:
+            for batch in batches:
+                trees = TreeBlock.from_arrow(batch["nodes"]).cut(max_depth, min_split)
+                yield pa.record_batch({"tree_id": batch["tree_id"], "nodes": trees.to_arrow()})
+
+        return replace(self, trees=map_batches(self.trees, cut_trees, TREES))
+
+    @cached_property
+    def blocks(self) -> Iterable[TreeBlock]:
+        """The trees in a form for tasks, none of which holds more than ``BLOCK_BYTES`` or one tree at a time.
+
+        A forest within that budget travels with the tasks. A larger one is written to the shared folder.
+        """
+        if self.n_nodes * _NODE_BYTES <= BLOCK_BYTES:
+            return [TreeBlock.from_arrow(self.trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks())]
+        folder = scratch_folder(self.trees.sparkSession, "forest")
+        self.trees.orderBy("tree_id").write.parquet(folder)
+        return _StoredBlocks(folder, BLOCK_BYTES // _NODE_BYTES)

@@ -6,18 +6,20 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.functions.features import ENGINEERED_FEATURES, FORMULAS, value_sql
 from netsift.functions.numbers import constant_array
-from netsift.operators.encoding import SLOTS
+from netsift.models.compact import NO_INDICATOR, Layout
+from netsift.operators.encoding import SLOTS, with_category_position
 from netsift.operators.moments import scaler_statistics
-from netsift.runtime import collect_bounded, local_table
+from netsift.runtime import local_table
 from netsift.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, require_columns
 
-# Every vector has one entry per feature, so a larger vocabulary has to be grouped before it is modelled.
-MAX_FEATURES = 100_000
+# Up to this many categories, searching a constant costs less than a join.
+MAX_SEARCHED_CATEGORIES = 128
 
 
 class ModelFeature(NamedTuple):
@@ -77,13 +79,17 @@ class Preprocessor:
     @classmethod
     def fit(cls, train: DataFrame) -> "Preprocessor":
         """Learn the vocabulary, means and population deviations from usable training rows, in one scan."""
-        statistics = collect_bounded(scaler_statistics(train), MAX_FEATURES, "model features")
+        return cls.from_statistics(scaler_statistics(train).collect())
+
+    @classmethod
+    def from_statistics(cls, statistics: Iterable[Row]) -> "Preprocessor":
+        """From rows of ``feature``, ``mean`` and ``scale`` in any order."""
         return cls.of(ModelFeature.named(row.feature, row.mean or 0.0, row.scale) for row in statistics)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Preprocessor":
         """Restore a preprocessor from its ``feature``, ``feature_pos``, ``mean`` and ``scale`` rows."""
-        rows = sorted(collect_bounded(table, MAX_FEATURES, "saved features"), key=lambda row: row.feature_pos)
+        rows = sorted(table.collect(), key=lambda row: row.feature_pos)
         if not rows or [row.feature_pos for row in rows] != list(range(len(rows))):
             raise ValueError("saved feature positions must run from 0 without gaps or repeats")
         return cls(tuple(ModelFeature.named(row.feature, row.mean, row.scale) for row in rows))
@@ -96,9 +102,22 @@ class Preprocessor:
     def names(self) -> list[str]:
         return [each.name for each in self.features]
 
-    def vocabulary(self, column: str) -> list[str]:
-        """The categories of a text column that have an indicator."""
-        return [each.category for each in self.features if each.source == column]
+    @property
+    def statistics(self) -> np.ndarray:
+        """Two rows: the features' means and their scales."""
+        return np.array([(each.mean, each.scale) for each in self.features]).T
+
+    @property
+    def text_columns(self) -> list[str]:
+        """The text columns that have indicators."""
+        return list(dict.fromkeys(each.source for each in self.features if each.category is not None))
+
+    @property
+    def layout(self) -> Layout:
+        """Where the features lie in the rows that :meth:`compact` makes."""
+        numbers = [each.source for each in self.features if each.category is None]
+        column_of = {source: column for column, source in enumerate([*numbers, *self.text_columns])}
+        return Layout(np.array([column_of[each.source] for each in self.features]), len(numbers))
 
     def only(self, sources: Sequence[str]) -> "Preprocessor":
         """The same preprocessor, restricted to some raw or engineered features."""
@@ -119,13 +138,16 @@ class Preprocessor:
         blocks = [_indicators(column, list(run)) if column else _numbers(list(run)) for column, run in runs]
         return F.concat(*blocks) if blocks else constant_array([], "double")
 
-    def one_hot(self, records: DataFrame) -> DataFrame:
-        """Add the 0/1 array ``indicators``, and ``active_columns``, the names of its entries that are 1."""
-        indicators, active = [], []
-        for column in CATEGORICAL_FEATURES:
-            vocabulary = self.vocabulary(column)
-            hit, zeros = _position_in(vocabulary, column), [0] * len(vocabulary)
-            # A window over 0...0 1 0...0 that slides until the 1 is in the category's place.
-            indicators.append(F.slice(constant_array([*zeros, 1, *zeros], "int"), len(zeros) + 2 - hit, len(zeros)))
-            active.append(F.when(hit > 0, F.array(F.concat(F.lit(f"{column}_"), column))).otherwise(F.array()))
-        return records.withColumns({"indicators": F.concat(*indicators), "active_columns": F.concat(*active)})
+    def compact(self, records: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+        """The ``keep`` columns and the array ``x`` of valid records; see :mod:`netsift.models.compact`."""
+        for column in self.text_columns:
+            known = {each.category: no for no, each in enumerate(self.features) if each.source == column}
+            if len(known) <= MAX_SEARCHED_CATEGORIES:
+                position = F.get(constant_array(known.values(), "int"), _position_in(list(known), column) - 1)
+                records = records.withColumn(f"{column}_pos", position)
+            else:
+                table = local_table(records.sparkSession, known.items(), "category string, position int")
+                records = with_category_position(records, column, table)
+        numbers = [value_sql(each.source) for each in self.features if each.category is None]
+        hits = [f"coalesce({column}_pos, {NO_INDICATOR})" for column in self.text_columns]
+        return records.select(*keep, F.expr(f"array({', '.join(numbers + hits)})").cast("array<double>").alias("x"))

@@ -8,6 +8,7 @@ from dataclasses import replace
 from itertools import chain, product
 from typing import Protocol
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from netsift.functions.classes import likeliest
 from netsift.functions.numbers import constant_array
 from netsift.models.logistic import LogisticSettings
 from netsift.models.preprocessor import Preprocessor
-from netsift.models.training_set import TrainingSet, in_fitting_order, ml_vectors
+from netsift.models.training_set import TrainingSet, in_fitting_order
 from netsift.models.trees import ForestSettings, TreeSettings, fit_forests
 from netsift.operators.folds import N_FOLDS, learning_curve_subsets, stratified_folds
 from netsift.operators.metrics import METRICS, weighted_metrics
@@ -101,11 +102,11 @@ def cross_validate(usable: DataFrame, models: Mapping[str, Settings] = BASELINES
 
     def validate(fold: int) -> list[tuple]:
         rest, held_out = _split_at(folded, fold)
-        training = TrainingSet.of(rest)
-        return [
-            (model, fold, training.n_rows, scores.n, *(scores[name] for name in METRICS))
-            for model, scores in _compare(training, held_out, models).items()
-        ]
+        with TrainingSet.of(rest) as training:
+            return [
+                (model, fold, training.n_rows, scores.n, *(scores[name] for name in METRICS))
+                for model, scores in _compare(training, held_out, models).items()
+            ]
 
     by_fold = map_concurrently(usable.sparkSession, validate, range(N_FOLDS))
     schema = "model string, fold int, n_fit bigint, n_held bigint, " + ", ".join(f"{name} double" for name in METRICS)
@@ -118,11 +119,11 @@ def feature_ablation(train: DataFrame, test: DataFrame, models: Mapping[str, Set
     preprocessors = {"full": full, "base": full.only(FEATURES)}
 
     def trial(feature_set: str) -> list[tuple]:
-        training = TrainingSet.of(train, preprocessors[feature_set])
-        return [
-            (model, feature_set, len(training.preprocessor.features), scores.n, scores.accuracy, scores.f1)
-            for model, scores in _compare(training, test, models).items()
-        ]
+        with TrainingSet.of(train, preprocessors[feature_set]) as training:
+            return [
+                (model, feature_set, len(training.preprocessor.features), scores.n, scores.accuracy, scores.f1)
+                for model, scores in _compare(training, test, models).items()
+            ]
 
     by_set = map_concurrently(train.sparkSession, trial, preprocessors)
     schema = "model string, feature_set string, n_features int, n_test bigint, accuracy double, f1 double"
@@ -138,13 +139,15 @@ def grid_search(
     effective = [replace(each, max_depth=each.depth) for each in candidates]
 
     def validate(fold: int) -> dict[ForestSettings, Row]:
-        rest, held_out = _split_at(folded, fold)
-        detectors = fit_forests(TrainingSet.of(rest, preprocessor), effective)
-        return map_concurrently(spark, lambda settings: evaluate(detectors[settings], held_out), detectors)
+        detector_for = fit_forests(training.where(F.col("fold") != fold), effective)
+        held_out = folded.where(F.col("fold") == fold)
+        return map_concurrently(spark, lambda settings: evaluate(detector_for(settings), held_out), effective, at_once=2)
 
+    with TrainingSet.of(folded, preprocessor, keep=["fold"]) as training:
+        by_fold = map_concurrently(spark, validate, range(N_FOLDS))
     rows = [
         (number, *tuned_parameters(candidate).values(), fold, scores[settings].n, scores[settings].f1 or 0.0)
-        for fold, scores in map_concurrently(spark, validate, range(N_FOLDS)).items()
+        for fold, scores in by_fold.items()
         for number, (candidate, settings) in enumerate(zip(candidates, effective))
     ]
     parameters = "max_depth int, max_features string, min_split int, n_trees int"
@@ -161,17 +164,19 @@ def learning_curve(usable: DataFrame, preprocessor: Preprocessor, settings: Sett
     folded = stratified_folds(usable)
 
     def measure(subset: Row) -> list[tuple]:
-        rest, held_out = _split_at(folded, subset.fold)
-        fitted_on = rest.where(F.col("conn_id") <= subset.last_conn_id)
-        classifier = settings.fit(TrainingSet.of(fitted_on, preprocessor))
+        is_fitted = (F.col("fold") != subset.fold) & (F.col("conn_id") <= subset.last_conn_id)
+        classifier = settings.fit(training.where(is_fitted, subset.train_size))
+        series = F.when(is_fitted, "train").when(F.col("fold") == subset.fold, "validation")
+        cases = predict(classifier, folded.withColumn("series", series).where(F.isnotnull("series")), ["series"])
+        accuracies = dict(weighted_metrics(cases, ["series"]).select("series", "accuracy").collect())
         return [
-            (subset.step, series, subset.train_size, subset.fold, evaluate(classifier, rows).accuracy)
-            for series, rows in (("train", fitted_on), ("validation", held_out))
+            (subset.step, name, subset.train_size, subset.fold, accuracies.get(name)) for name in ("train", "validation")
         ]
 
     one_per_fold_and_step = learning_curve_subsets(folded).collect()
     largest_first = sorted(one_per_fold_and_step, key=lambda subset: -subset.step)
-    by_subset = map_concurrently(usable.sparkSession, measure, largest_first)
+    with TrainingSet.of(folded, preprocessor, keep=["fold"]) as training:
+        by_subset = map_concurrently(usable.sparkSession, measure, largest_first)
     schema = "step int, series string, train_size bigint, fold int, accuracy double"
     return summarize_curve(local_table(usable.sparkSession, chain(*by_subset.values()), schema))
 
@@ -190,8 +195,9 @@ def cross_validate_vectors(
     Each row gets its stratified ``fold``, its ``predicted_label``, and ``p_true``, its own label's probability.
     """
     folded = stratified_folds(rows.select(key, "label", vector), "label", [key])
+    features = array_to_vector(F.col(vector)).alias("features", metadata={"ml_attr": {"num_attrs": width}})
     ordered = in_fitting_order(folded, key, folded.count())
-    vectors = materialize(ml_vectors(ordered, [key, "label", "fold"], F.col(vector).cast("array<double>"), width))
+    vectors = materialize(ordered.select(key, "label", "fold", features))
 
     def validate(fold: int) -> DataFrame:
         rest, held_out = _split_at(vectors, fold)

@@ -1,65 +1,132 @@
-"""Training rows in the layout that MLlib fits fastest and reproducibly."""
+"""Training rows, encoded once and laid out so that MLlib fits them fast and reproducibly."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsift.models.bins import ValueCounts
+from netsift.models.compact import Layout
 from netsift.models.preprocessor import Preprocessor
-from netsift.runtime import materialize
+from netsift.operators.batches import map_vectors
+from netsift.operators.moments import scaler_statistics
+from netsift.runtime import materialize, release
 from netsift.schema import CLASSES
 
-MAX_ROWS_PER_PARTITION = 1_000_000
-_ROWS_WORTH_ONE_PARTITION = 4_000
+ROWS_PER_PARTITION = 20_000
 
 
-def ml_vectors(rows: DataFrame, keep: Sequence[Column | str], values: Column, width: int) -> DataFrame:
-    """The ``keep`` columns and the array ``values`` as the MLlib vector ``features``, sparse where smaller."""
-    dense = array_to_vector(values).alias("_dense", metadata={"ml_attr": {"num_attrs": width}})
-    assembler = VectorAssembler(inputCols=["_dense"], outputCol="features")
-    return assembler.transform(rows.select(*keep, dense)).drop("_dense")
+def ml_vectors(encoded: DataFrame, layout: Layout, thresholds: Sequence[np.ndarray] = ()) -> DataFrame:
+    """Replace the compact row ``x`` by the sparse vector ``features``; with ``thresholds``, numbers become bins."""
 
+    def convert(x: np.ndarray) -> pa.Array:
+        x = x.copy()
+        for column, edges in enumerate(thresholds):
+            x[:, column] = np.searchsorted(edges, x[:, column])
+        return layout.sparse_vectors(x)
 
-def in_fitting_order(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Partition and order rows by nothing but their keys and number, as seeded fits depend on both.
+    vectors = map_vectors(encoded, {"x": convert}, VectorUDT()).withColumnRenamed("x", "features")
+    return vectors.withMetadata("features", {"ml_attr": {"num_attrs": layout.width}})
 
-    Each partition sends a full set of statistics per pass. Balancing that against the work per partition
-    makes the best count grow with the square root of the rows, until partitions would outgrow memory.
-    """
-    balanced = math.ceil(math.sqrt(n_rows / _ROWS_WORTH_ONE_PARTITION))
-    n_partitions = max(2, balanced, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
-    return rows.repartition(n_partitions, key).sortWithinPartitions(key)
 
+def in_fitting_order(rows: DataFrame, key: str, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Partition and order rows by nothing but their keys and number, as seeded fits depend on both."""
+    return rows.repartition(max(2, math.ceil(n_rows / rows_per_partition)), key).sortWithinPartitions(key)
+
+
+class _Shared:
+    """What the concurrent fits on one set of rows compute only once."""
+
+    def __init__(self):
+        self.values, self._lock = {}, threading.RLock()
 
-@dataclass(frozen=True)
+    def get(self, key, compute: Callable):
+        with self._lock:
+            if key not in self.values:
+                self.values[key] = compute()
+            return self.values[key]
+
+
+@dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Materialized ``label`` and ``features`` of usable rows, shared by all the fits on them.
+    """Materialized ``conn_id``, ``label`` and compact row ``x`` of usable rows, shared by all the fits on them.
 
-    The vectors are unscaled, because centring would turn about twenty non-zero entries into more than a
-    hundred. Each classifier reaches the fit that standardized vectors would give without them.
+    The features are unscaled, because centring would turn about twenty non-zero entries into more than a
+    hundred. Each classifier reaches the fit that standardized vectors would give without them. Used in a ``with``
+    block, the set deletes its checkpoints at the end; the fitted models do not need them.
     """
 
-    vectors: DataFrame
+    encoded: DataFrame
     preprocessor: Preprocessor
     n_rows: int
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.vectors.sparkSession
+    condition: Column | str = "true"
+    _shared: _Shared = field(default_factory=_Shared)
 
     @classmethod
-    def of(cls, usable: DataFrame, preprocessor: Preprocessor | None = None) -> "TrainingSet":
-        """Encode rows with ``preprocessor``, by default one that is fitted on these very rows."""
-        n_rows = usable.count()
+    def of(
+        cls,
+        usable: DataFrame,
+        preprocessor: Preprocessor | None = None,
+        keep: Sequence[str] = (),
+        rows_per_partition: int = ROWS_PER_PARTITION,
+    ) -> "TrainingSet":
+        """Encode rows with ``preprocessor``, by default one that is fitted on these very rows.
+
+        Every partition sends a full set of statistics per pass, so raise ``rows_per_partition`` once there are many
+        more partitions than cores.
+        """
+        if preprocessor:
+            n_rows = usable.count()
+        else:
+            statistics = scaler_statistics(usable).collect()
+            n_rows, preprocessor = statistics[0].n, Preprocessor.from_statistics(statistics)
         if n_rows == 0:
             raise ValueError("there are no usable training rows")
-        preprocessor = preprocessor or Preprocessor.fit(usable)
         all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
         label = F.col("y").cast("double").alias("label", metadata=all_classes)
-        ordered = in_fitting_order(usable, "conn_id", n_rows)
-        vectors = ml_vectors(ordered, [label], preprocessor.unscaled().vector(), len(preprocessor.features))
-        return cls(materialize(vectors), preprocessor, n_rows)
+        encoded = preprocessor.compact(usable, ["conn_id", label, *keep])
+        return cls(materialize(in_fitting_order(encoded, "conn_id", n_rows, rows_per_partition)), preprocessor, n_rows)
+
+    def where(self, condition: Column, n_rows: int | None = None) -> "TrainingSet":
+        """Those of the encoded rows that meet a condition on ``conn_id`` and the kept columns. Nothing is copied."""
+        n_rows = n_rows or self.encoded.where(condition).count()
+        if n_rows == 0:
+            raise ValueError("there are no usable training rows")
+        return replace(self, condition=condition, n_rows=n_rows)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.encoded.sparkSession
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.encoded.where(self.condition)
+
+    @property
+    def vectors(self) -> DataFrame:
+        return ml_vectors(self.rows, self.preprocessor.layout)
+
+    def thresholds(self, max_bins: int) -> list[np.ndarray]:
+        """For each number, where its bins end. Like the preprocessor, they come from all the encoded rows."""
+        counts = self._shared.get("counts", lambda: ValueCounts.of(self.encoded, self.preprocessor.layout.n_numbers))
+        return counts.thresholds(max_bins)
+
+    def binned(self, max_bins: int) -> DataFrame:
+        """The vectors with each number replaced by how many of its :meth:`thresholds` it exceeds."""
+
+        def compute() -> DataFrame:
+            return materialize(ml_vectors(self.encoded, self.preprocessor.layout, self.thresholds(max_bins)))
+
+        return self._shared.get(max_bins, compute).where(self.condition)
+
+    def __enter__(self) -> "TrainingSet":
+        return self
+
+    def __exit__(self, *_) -> None:
+        release(self.encoded, *[value for value in self._shared.values.values() if isinstance(value, DataFrame)])

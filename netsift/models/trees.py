@@ -1,105 +1,204 @@
 """Grow Gini decision trees and random forests with MLlib.
 
-Splits depend only on the order of a feature's values, so trees grow on unscaled vectors and their thresholds
-are standardized afterwards. MLlib tries thresholds at quantiles and stops at depth 30, and it joins two sibling
-leaves if they predict the same class.
+Splits depend only on the order of a feature's values, so trees grow on bin numbers, and their thresholds are
+restated in standardized units afterwards. MLlib stops at depth 30 and joins two sibling leaves if they predict the
+same class. Where that will not do, :mod:`netsift.models.subtrees` takes over.
 """
 
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from netsift.functions.classes import class_name, likeliest, per_class
+from netsift.functions.numbers import constant_array
 from netsift.models.detector import Detector
 from netsift.models.forest import LEAF, Forest
-from netsift.models.training_set import TrainingSet
+from netsift.models.preprocessor import Preprocessor
+from netsift.models.subtrees import NODES, ROOT, SubtreeGrower, descend
+from netsift.models.training_set import TrainingSet, in_fitting_order
+from netsift.operators.batches import Batches, map_batches, to_matrix, to_vectors
 from netsift.operators.sampling import SEED
-from netsift.runtime import local_table, map_concurrently, run_concurrently, scratch_folder
-from netsift.schema import CLASSES, class_columns
+from netsift.runtime import local_table, map_concurrently, run_concurrently, scratch_folder, stored, union_all
 
 DEEPEST = 30
 TREES_PER_BLOCK = 50
 
+# MLlib holds the trees of one fit in the driver's JVM, so the more rows there are, the fewer trees a fit gets.
+_DRAWS_PER_BLOCK = 200_000_000
+
 # A fit alternates between cluster passes and bookkeeping, so a few at once keep the cores busy. Each caches its
 # own binned copy of the rows, so more than a few would only compete for memory.
 _FITS_AT_ONCE = threading.BoundedSemaphore(6)
 
+# MLlib looks for thresholds in a sample of maxBins squared rows, where a rare value can be missing. The rows are
+# already binned, so the largest limit whose square it can compute costs nothing and makes it look at two billion.
+_NO_SAMPLING = math.isqrt(2**31 - 1)
+
 _FEATURES_PER_SPLIT = {"sqrt": math.isqrt, "log2": lambda width: max(1, width.bit_length() - 1)}
 
 
-def _grow(training: TrainingSet, **parameters) -> Forest:
-    """Fit with MLlib and read the nodes from its saved form, the only public view of them."""
-    spark = training.spark
+def _grow(training: TrainingSet, max_bins: int, first_tree: int = 0, **parameters) -> DataFrame:
+    """Fit with MLlib; give one row per node, with unscaled thresholds, from its saved form, the only public view."""
+    spark, binned = training.spark, training.binned(max_bins)
     folder = scratch_folder(spark, "trees")
     with _FITS_AT_ONCE:
-        RandomForestClassifier(impurity="gini", cacheNodeIds=True, **parameters).fit(training.vectors).save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree_id",
-        "nodeData.id AS node_no",
-        "nodeData.split.featureIndex AS feature_pos",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0d) AS threshold",
-        "nodeData.leftChild AS left_child",
-        "nodeData.rightChild AS right_child",
-        "nodeData.impurityStats AS class_weights",
+        RandomForestClassifier(cacheNodeIds=True, maxBins=_NO_SAMPLING, **parameters).fit(binned).save(folder)
+    of_numbers = F.map_from_arrays(
+        constant_array(training.preprocessor.layout.numbers.tolist(), "int"),
+        constant_array([each.tolist() for each in training.thresholds(max_bins)], "array<double>"),
+    )
+    feature, as_fitted = F.col("split.featureIndex"), F.get("split.leftCategoriesOrThreshold", 0)
+    unscaled = F.get(F.try_element_at(of_numbers, feature), as_fitted.cast("int"))
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    return nodes.select(
+        (F.col("treeID").cast("bigint") + first_tree).alias("tree_id"),
+        F.col("id").alias("node_no"),
+        feature.cast("bigint").alias("feature_pos"),
+        F.coalesce(unscaled, as_fitted, F.lit(0.0)).alias("threshold"),
+        F.col("leftChild").alias("left_child"),
+        F.col("rightChild").alias("right_child"),
+        F.col("impurityStats").alias("class_weights"),
     )
-    return Forest.from_nodes(nodes)
 
 
-def _as_detector(training: TrainingSet, unscaled: Forest) -> Detector:
-    means, scales = np.array([(each.mean, each.scale) for each in training.preprocessor.features]).T
-    return Detector(training.preprocessor, unscaled.standardized(means, scales))
+def _of_feature(values: Sequence, element_type: str) -> Column:
+    """The entry of ``values`` for a node's feature; null in a leaf."""
+    return F.get(constant_array(values, element_type), F.col("feature_pos").cast("int"))
+
+
+def _as_forest(nodes: DataFrame, preprocessor: Preprocessor) -> Forest:
+    """Store numbered nodes as one row per tree, with standardized thresholds."""
+    means, scales = zip(*[(each.mean, each.scale) for each in preprocessor.features])
+    standardized = (F.col("threshold") - _of_feature(means, "double")) / _of_feature(scales, "double")
+    threshold = F.coalesce(standardized, F.lit(0.0)).alias("threshold")
+    node = F.struct("feature_pos", threshold, "left_child", "right_child", "class_weights").alias("node")
+    in_order = F.sort_array(F.collect_list(F.struct("node_no", node)))
+    return Forest.from_table(stored(nodes.groupBy("tree_id").agg(in_order["node"].alias("nodes"))))
+
+
+def detector_of(nodes: DataFrame, preprocessor: Preprocessor) -> Detector:
+    """A detector from nodes that are named by path.
+
+    Numbered level by level, the children of a tree's k-th split are its nodes 2k - 1 and 2k.
+    """
+    by_level = Window.partitionBy("tree_id").orderBy(F.length("path"), "path")
+    is_split = F.col("feature_pos") != LEAF
+    right_child = 2 * F.count_if(is_split).over(by_level).cast("int")
+    numbers = {
+        "node_no": F.row_number().over(by_level),
+        "left_child": F.when(is_split, right_child - 1).otherwise(LEAF),
+        "right_child": F.when(is_split, right_child).otherwise(LEAF),
+    }
+    return Detector(preprocessor, _as_forest(nodes.withColumns(numbers), preprocessor))
+
+
+def readable_rules(nodes: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """Nodes with their ``feature`` by name, its unscaled ``threshold``, class counts and ``majority_class``.
+
+    ``path`` is ``T`` for the root; ``L`` is appended for rows at most the threshold, ``R`` for the rest.
+    """
+    return nodes.withColumn("counts", F.col("class_weights").cast("array<bigint>")).select(
+        "tree_id",
+        "path",
+        _of_feature(preprocessor.names, "string").alias("feature"),
+        F.when(F.col("feature_pos") != LEAF, F.col("threshold")).alias("threshold"),
+        *per_class("counts", "n"),
+        class_name(likeliest("counts")).alias("majority_class"),
+    )
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """A single, unpruned tree that sees every row and considers every feature at each split.
 
-    MLlib undoes a split whose leaves all predict the same class, which would coarsen most rows' probabilities.
-    So the tree grows ``look_ahead`` levels further, where those leaves come to differ, and is then cut back.
+    MLlib grows it. The mixed leaves that MLlib leaves above ``max_depth`` are then finished from their own rows.
     """
 
     max_depth: int = 15
-    look_ahead: int = 7
     max_bins: int = 128
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> Detector:
-        return _as_detector(training, self._grow(training))
+        return detector_of(self._nodes(training), training.preprocessor)
 
     def rules(self, training: TrainingSet) -> DataFrame:
-        """Fit the tree and list its nodes, with thresholds in the features' own units.
-
-        ``path`` is ``T`` for the root; ``L`` is appended for rows at most the threshold, ``R`` for the rest.
-        """
-        tree, names = self._grow(training), training.preprocessor.names
-        rows, pending = [], [("T", 0)]
+        """Fit the tree and list its :func:`readable_rules`."""
+        return readable_rules(self._nodes(training), training.preprocessor).drop("tree_id")
+
+    def _nodes(self, training: TrainingSet) -> DataFrame:
+        whole = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "all"}
+        grown = _grow(training, self.max_bins, maxDepth=self.max_depth, seed=self.seed, **whole)
+        by_number = {node.node_no: node for node in grown.collect()}
+        final, splits, unfinished, pending = [], {}, [], [(ROOT, by_number[0])]
         while pending:
             path, node = pending.pop()
-            counts, split = tree.class_weights[node], (None, None)
-            if tree.feature[node] != LEAF:
-                split = names[tree.feature[node]], tree.threshold[node]
-                pending += zip((path + "L", path + "R"), tree.children[node])
-            rows.append((path, *split, *map(int, counts), CLASSES[counts.argmax()]))
-        counts = ", ".join(f"{name} bigint" for name in class_columns("n"))
-        schema = f"path string, feature string, threshold double, {counts}, majority_class string"
-        return local_table(training.spark, rows, schema)
-
-    def _grow(self, training: TrainingSet) -> Forest:
-        deeper = _grow(
-            training,
-            numTrees=1,
-            bootstrap=False,
-            featureSubsetStrategy="all",
-            maxDepth=max(self.max_depth, min(self.max_depth + self.look_ahead, DEEPEST)),
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
-        return deeper.cut(n_trees=1, max_depth=self.max_depth, min_split=2)
+            if node.feature_pos != LEAF:
+                splits[path] = node.feature_pos, node.threshold
+                pending += (path + "L", by_number[node.left_child]), (path + "R", by_number[node.right_child])
+            if path not in splits and len(path) <= self.max_depth and np.count_nonzero(node.class_weights) > 1:
+                unfinished.append(path)
+            else:
+                final.append((0, path, node.feature_pos, node.threshold, node.class_weights))
+        nodes, layout = local_table(training.spark, final, NODES), training.preprocessor.layout
+        if not unfinished:
+            return nodes
+
+        def place(batches: Batches) -> Batches:
+            for batch in batches:
+                yield batch.append_column("path", pa.array(descend(layout, splits, ROOT, to_matrix(batch["x"]))))
+
+        placed = map_batches(_labelled(training), place, "y int, x array<double>, path string")
+        draws = _weighted(placed.where(F.col("path").isin(unfinished))).withColumn("tree_id", F.lit(0).cast("bigint"))
+        return nodes.unionByName(SubtreeGrower(layout, layout.width, self.max_depth, self.seed).finish(stored(draws)))
+
+
+def _labelled(training: TrainingSet) -> DataFrame:
+    return training.rows.select(F.col("label").cast("int").alias("y"), "x")
+
+
+def _weighted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
+
+
+@dataclass(frozen=True)
+class FullForestSettings:
+    """A bootstrapped forest without depth limit, bins or pruning: only rows with equal features share a mixed leaf.
+
+    Each row is shuffled once per tree that draws it, so this costs far more traffic than :class:`ForestSettings`.
+    """
+
+    max_features: str = "sqrt"
+    n_trees: int = 100
+    seed: int = SEED
+
+    def fit(self, training: TrainingSet) -> Detector:
+        return detector_of(self.nodes(training), training.preprocessor)
+
+    def nodes(self, training: TrainingSet) -> DataFrame:
+        """Grow the forest and give its nodes by path, for :func:`detector_of` and :func:`readable_rules`."""
+        seed, n_trees, layout = self.seed, self.n_trees, training.preprocessor.layout
+
+        def bootstrap(batches: Batches) -> Batches:
+            for batch in batches:
+                chance = np.random.default_rng([seed, batch["key"][0].as_py() % 2**64])
+                draws = chance.poisson(batch["weight"].to_numpy()[:, None], (len(batch), n_trees))
+                yield batch.select(["y", "x"]).append_column("draws", to_vectors(draws))
+
+        distinct = _weighted(_labelled(training)).withColumn("key", F.xxhash64("y", "x"))
+        in_order = in_fitting_order(distinct, "key", training.n_rows)
+        drawn = stored(map_batches(in_order, bootstrap, "y int, x array<double>, draws array<bigint>"))
+        draws = drawn.select("y", "x", F.posexplode("draws").alias("tree_id", "weight")).where("weight > 0")
+        at_roots = draws.withColumns({"tree_id": F.col("tree_id").cast("bigint"), "path": F.lit(ROOT)})
+        n_tried = _FEATURES_PER_SPLIT[self.max_features](layout.width)
+        return SubtreeGrower(layout, n_tried, math.inf, seed).finish(at_roots)
 
 
 @dataclass(frozen=True)
@@ -108,7 +207,9 @@ class ForestSettings:
 
     ``max_depth`` None means as deep as MLlib goes. ``max_features`` is ``sqrt`` or ``log2`` of the number of
     features, rounded down. ``min_split`` is the number of bootstrapped rows a node needs to be split.
-    ``min_leaf_share`` is the least share of the rows in a leaf; it bounds the size of trees on huge inputs.
+
+    Two settings bound the size of trees on huge inputs, and both are off by default: ``min_leaf_share`` is the least
+    share of the rows in a leaf, and ``max_rows_per_tree`` the size of each tree's own bootstrap sample.
     """
 
     max_depth: int | None = None
@@ -116,6 +217,7 @@ class ForestSettings:
     min_split: int = 2
     n_trees: int = 100
     min_leaf_share: float = 0.0
+    max_rows_per_tree: int | None = None
     max_bins: int = 32
     seed: int = SEED
 
@@ -130,7 +232,7 @@ class ForestSettings:
         return DEEPEST if self.max_depth is None else self.max_depth
 
     def fit(self, training: TrainingSet) -> Detector:
-        return fit_forests(training, [self])[self]
+        return fit_forests(training, [self])(self)
 
 
 def _family(settings: ForestSettings) -> ForestSettings:
@@ -141,30 +243,37 @@ def _family(settings: ForestSettings) -> ForestSettings:
 def _grow_family(training: TrainingSet, members: Sequence[ForestSettings]) -> Forest:
     """Grow enough trees for every member, in separately seeded blocks so that more trees only add blocks."""
     family = members[0]
+    rows_per_tree = min(training.n_rows, family.max_rows_per_tree or training.n_rows)
     grow_block = partial(
         _grow,
         training,
+        family.max_bins,
         featureSubsetStrategy=str(_FEATURES_PER_SPLIT[family.max_features](len(training.preprocessor.features))),
         maxDepth=max(member.depth for member in members),
-        minWeightFractionPerNode=family.min_leaf_share,
-        maxBins=family.max_bins,
+        subsamplingRate=rows_per_tree / training.n_rows,
+        minWeightFractionPerNode=family.min_leaf_share * rows_per_tree / training.n_rows,
     )
     n_trees = max(member.n_trees for member in members)
+    step = min(TREES_PER_BLOCK, math.ceil(_DRAWS_PER_BLOCK / rows_per_tree))
     # MLlib adds the partition number to the seed, so neighbouring seeds would share their bootstrap draws.
     blocks = [
-        partial(grow_block, numTrees=min(TREES_PER_BLOCK, n_trees - first), seed=family.seed + first * 2**32)
-        for first in range(0, n_trees, TREES_PER_BLOCK)
+        partial(grow_block, first, numTrees=min(step, n_trees - first), seed=family.seed + first * 2**32)
+        for first in range(0, n_trees, step)
     ]
-    return Forest.joined(run_concurrently(training.spark, blocks))
+    return _as_forest(union_all(run_concurrently(training.spark, blocks)), training.preprocessor)
 
 
-def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings]) -> dict[ForestSettings, Detector]:
-    """Fit several forests for the price of the largest in each family; the others are cut from it."""
+def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings]) -> Callable[[ForestSettings], Detector]:
+    """Fit several forests for the price of the largest in each family; the result cuts a candidate out of it."""
     families: dict[ForestSettings, list[ForestSettings]] = {}
     for candidate in candidates:
         families.setdefault(_family(candidate), []).append(candidate)
     grown = map_concurrently(training.spark, lambda family: _grow_family(training, families[family]), families)
-    return {
-        each: _as_detector(training, grown[_family(each)].cut(each.n_trees, each.depth, each.min_split))
-        for each in dict.fromkeys(candidates)
-    }
+
+    def detector_for(settings: ForestSettings) -> Detector:
+        forest = grown[_family(settings)].first(settings.n_trees)
+        if settings.min_split > 2 or any(member.depth > settings.depth for member in families[_family(settings)]):
+            forest = forest.cut(settings.depth, settings.min_split)
+        return Detector(training.preprocessor, forest)
+
+    return detector_for

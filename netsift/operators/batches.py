@@ -1,14 +1,14 @@
 """Run NumPy code on Arrow batches, for the few steps that built-in expressions cannot do at a fair cost."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -41,13 +41,15 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def map_vectors(rows: DataFrame, function: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
-    """Replace the array column ``features`` by the array column ``name``, through a function of matrices."""
+def map_vectors(
+    rows: DataFrame, functions: Mapping[str, Callable[[np.ndarray], pa.Array]], result_type: DataType
+) -> DataFrame:
+    """Replace each named array column by what its function makes of the arrays as a matrix."""
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            results = to_vectors(function(to_matrix(batch["features"])))
-            yield batch.append_column(name, results).drop_columns("features")
+            results = {name: function(to_matrix(batch[name])) for name, function in functions.items()}
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | results)
 
-    kept = [field for field in rows.schema if field.name != "features"]
-    return map_batches(rows, apply, StructType(kept).add(name, ArrayType(DoubleType())))
+    fields = [StructField(field.name, result_type) if field.name in functions else field for field in rows.schema]
+    return map_batches(rows, apply, StructType(fields))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netsift.functions.features import ENGINEERED_FEATURES, value_or_null
 from netsift.functions.numbers import constant_array
 from netsift.operators.ordering import number_rows
-from netsift.runtime import local_table, union_all
+from netsift.runtime import broadcast_if_small, local_table, union_all
 from netsift.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SPLITS
 
 # Model features are ordered by slot, and a text feature's indicators by their category.
@@ -16,6 +16,8 @@ SLOTS = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *ENGINEERED_FEATURES)
 TEXT_SLOTS = tuple(SLOTS.index(name) for name in CATEGORICAL_FEATURES)
 NUMBER_SLOTS = tuple(slot for slot in range(len(SLOTS)) if slot not in TEXT_SLOTS)
 
+MAX_BROADCAST_CATEGORIES = 500_000
+
 
 def is_indicator() -> Column:
     """True where the column ``slot`` belongs to a text feature."""
@@ -50,6 +52,27 @@ def feature_catalog(train: DataFrame) -> DataFrame:
     return ordered.select(position, feature_name(), kind.alias("kind"), "category", "n_rows")
 
 
+def with_category_position(rows: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame:
+    """Add ``COLUMN_pos``: the ``position`` that a table has for the row's ``category`` in a text column, or null."""
+    known = vocabulary.select(F.col("category").alias(column), F.col("position").alias(f"{column}_pos"))
+    return rows.drop(f"{column}_pos").join(broadcast_if_small(known, MAX_BROADCAST_CATEGORIES), column, "left")
+
+
+def one_hot(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the 0/1 array ``indicators`` of a :func:`feature_catalog`, and ``active_columns``, the names of those set."""
+    position = (F.col("feature_pos") - len(NUMERIC_FEATURES)).alias("position")
+    known = catalog.where(F.col("kind") == "indicator").select("feature", "category", position)
+    placed, runs, names, last_set = rows, [], [], F.lit(-1)
+    for column in CATEGORICAL_FEATURES:
+        placed = with_category_position(placed, column, known.where(F.col("feature").startswith(f"{column}_")))
+        hit = F.col(f"{column}_pos")
+        runs.append(F.coalesce(F.array_append(F.array_repeat(F.lit(0), hit - last_set - 1), 1), F.array()))
+        names.append(F.when(hit.isNotNull(), F.array(F.concat(F.lit(f"{column}_"), column))).otherwise(F.array()))
+        last_set = F.coalesce(hit, last_set)
+    indicators = F.concat(*runs, F.array_repeat(F.lit(0), known.count() - last_set - 1)).alias("indicators")
+    return placed.select(*rows.columns, indicators, F.concat(*names).alias("active_columns"))
+
+
 def feature_count(train: DataFrame) -> DataFrame:
     """One row with ``n_features``, the length of the :func:`feature_catalog`."""
     return categories(train).distinct().agg((F.count("*") + len(NUMBER_SLOTS)).cast("int").alias("n_features"))

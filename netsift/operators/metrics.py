@@ -6,7 +6,7 @@ cases. Every table here takes a single aggregation whose partial results are a f
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.functions.classes import class_name, likeliest
@@ -39,15 +39,22 @@ def logged_predictions(scores: DataFrame) -> DataFrame:
     return scores.where(_is_well_formed()).select("model", "conn_id", likeliest().alias("prediction"))
 
 
+def _once_per_model(logged: DataFrame) -> DataFrame:
+    """Drop repeated rows of a log, grouped by ``conn_id`` alone so that a join on it needs no second shuffle."""
+    entry = F.struct(*logged.drop("conn_id").columns)
+    per_connection = logged.groupBy("conn_id").agg(F.collect_set(entry).alias("entries"))
+    return per_connection.select("conn_id", F.inline("entries"))
+
+
 def predicted_cases(scores: DataFrame, truth: DataFrame) -> DataFrame:
     """Each distinct logged ``prediction`` beside its row of ``truth``, the mapped test connections."""
-    return logged_predictions(scores).distinct().join(truth, "conn_id")
+    return _once_per_model(logged_predictions(scores)).join(truth, "conn_id")
 
 
 def scored_cases(scores: DataFrame, truth: DataFrame) -> DataFrame:
     """Like :func:`predicted_cases`, but with the whole ``probability`` array and only ``y`` of the truth."""
     entries = [F.col("probability")[code].alias(f"p{code}") for code in range(len(CLASSES))]
-    once = scores.where(_is_well_formed()).select("model", "conn_id", *entries).distinct()
+    once = _once_per_model(scores.where(_is_well_formed()).select("model", "conn_id", *entries))
     cases = once.join(truth.select("conn_id", "y"), "conn_id")
     probability = F.array(*once.columns[2:]).alias("probability")
     return cases.select("model", "conn_id", "y", probability).withColumn("prediction", likeliest())
@@ -156,3 +163,43 @@ def error_rates(cases: DataFrame, by: Sequence[str]) -> DataFrame:
             "miss_rate": F.try_divide("n_missed", "n_attacks"),
         }
     )
+
+
+def accuracy_by_difficulty(cases: DataFrame) -> DataFrame:
+    """Per model and ``difficulty``: accuracy, the level's ``share`` of the cases, and the accuracy up to that level.
+
+    Null is a level of its own, outside the running accuracy.
+    """
+    levels = cases.groupBy("model", "difficulty").agg(
+        F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("y")).alias("n_correct")
+    )
+    of_model, is_rated = Window.partitionBy("model"), F.isnotnull("difficulty")
+    so_far = of_model.orderBy(F.asc_nulls_last("difficulty"))
+    return levels.withColumns(
+        {
+            "accuracy": F.col("n_correct") / F.col("n"),
+            "share": F.col("n") / F.sum("n").over(of_model),
+            "accuracy_up_to": F.when(is_rated, F.sum("n_correct").over(so_far) / F.sum("n").over(so_far)),
+        }
+    )
+
+
+def disagreement(cases: DataFrame, selected_model: str) -> DataFrame:
+    """Per other model, who is right on the connections that it shares with the selected one, and McNemar's ``z``.
+
+    A ``z`` beyond about 2 in either direction says that ``accuracy_gain`` is more than noise.
+    """
+    is_selected, other = F.col("model") == selected_model, F.col("prediction") == F.col("y")
+    of_selected = F.max(F.when(is_selected, other)).over(Window.partitionBy("conn_id"))
+    pairs = cases.withColumn("selected_is_right", of_selected).where(~is_selected & F.isnotnull("selected_is_right"))
+    selected = F.col("selected_is_right")
+    only_selected, only_other = F.count_if(selected & ~other), F.count_if(~selected & other)
+    return pairs.groupBy("model").agg(
+        F.count("*").alias("n"),
+        F.count_if(selected & other).alias("n_both_right"),
+        only_selected.alias("n_only_selected"),
+        only_other.alias("n_only_other"),
+        F.count_if(~selected & ~other).alias("n_both_wrong"),
+        ((only_selected - only_other) / F.count("*")).alias("accuracy_gain"),
+        F.try_divide(only_selected - only_other, F.sqrt(only_selected + only_other)).alias("z"),
+    )

@@ -18,6 +18,9 @@ from netsift.schema import CLASSES
 
 RANGE_TOLERANCE = 1e-9
 
+# Squares of values beyond 1e154 overflow. Then the moments are taken from the huge values alone, in this unit.
+_HUGE, _HUGE_UNIT = 1e100, 2.0**600
+
 
 def _slot_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per valid row and slot. Numbers get an empty category, as null keys slow aggregation down."""
@@ -31,12 +34,15 @@ def _slot_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _moments() -> list[Column]:
+    huge = F.when(F.col("value") > _HUGE, F.col("value") * (1 / _HUGE_UNIT))
     return [
         F.count("*").alias("n_present"),
         F.avg("value").alias("mean"),
         F.var_pop("value").alias("variance"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
+        F.sum(huge).alias("huge_sum"),
+        F.sum(huge * huge).alias("huge_squares"),
     ]
 
 
@@ -45,13 +51,22 @@ def slot_moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _slot_values(rows, by).groupBy(*by, "slot", "category").agg(*_moments())
 
 
+def _unless_overflown(usual: str, of_huge_values: str) -> str:
+    """The end of a SQL ``CASE``. Spark orders NaN above infinity."""
+    return f"WHEN {usual} >= double('inf') THEN {of_huge_values} * {_HUGE_UNIT}D ELSE {usual} END"
+
+
 def _over_all_rows(moments: DataFrame, n_rows: Column) -> DataFrame:
     """Restate moments over all ``n_rows`` rows, in which an indicator is 0 wherever its category is absent."""
     counted = moments.withColumns({"n": n_rows.cast("bigint"), "n_present": F.coalesce("n_present", F.lit(0))})
     share = "try_divide(n_present, n)"
     of_indicator_and_number = {
-        "mean": (share, "IF(low = high, low, mean)"),
-        "variance": (f"{share} * try_divide(n - n_present, n)", "IF(low = high, 0, variance)"),
+        "mean": (share, "CASE WHEN low = high THEN low " + _unless_overflown("mean", "huge_sum / n")),
+        "deviation": (
+            f"sqrt({share} * try_divide(n - n_present, n))",
+            "CASE WHEN low = high THEN 0 "
+            + _unless_overflown("sqrt(variance)", "sqrt(abs(huge_squares / n - pow(huge_sum / n, 2)))"),
+        ),
         "low": (f"floor({share})", "low"),
         "high": (f"ceil({share})", "high"),
     }
@@ -93,7 +108,7 @@ def scaler_table(moments: DataFrame) -> DataFrame:
 
 
 def _scale() -> Column:
-    return F.when(F.col("variance") > 0, F.sqrt("variance")).otherwise(1.0)
+    return F.when(F.col("deviation") > 0, F.col("deviation")).otherwise(1.0)
 
 
 def scaler_statistics(train: DataFrame) -> DataFrame:
@@ -112,8 +127,11 @@ def class_correlations(train: DataFrame) -> DataFrame:
 
     classes = Window.partitionBy("slot", "category")
     share = F.try_divide("n", F.lit(sum(class_sizes.values())))
-    by_class = by_class.withColumn("gap", F.col("mean") - F.sum(share * F.col("mean")).over(classes))
-    variance = F.sum(share * (F.col("variance") + F.col("gap") ** 2)).over(classes)
+    # Measured in units of the largest value, nothing overflows when it is squared.
+    unit = F.greatest(F.max("high").over(classes), F.lit(1.0))
+    gap = F.col("mean") - F.sum(share * F.col("mean")).over(classes)
+    by_class = by_class.withColumns({"gap": gap / unit, "deviation": F.col("deviation") / unit})
+    variance = F.sum(share * (F.col("deviation") ** 2 + F.col("gap") ** 2)).over(classes)
     both_vary = (F.min("low").over(classes) < F.max("high").over(classes)) & (share > 0) & (share < 1)
     corr = F.when(both_vary, F.col("gap") * F.sqrt(F.try_divide(share, (1 - share) * variance)))
     named = by_class.select(feature_name(), class_name("y").alias("attack_class"), corr.alias("corr"))
@@ -143,6 +161,6 @@ def feature_shift(train: DataFrame, test: DataFrame) -> DataFrame:
     return aligned.select(
         feature_name(),
         snap_to_zero((F.col("mean") - F.col("centre")) / F.col("scale")).alias("test_mean"),
-        (F.sqrt("variance") / F.col("scale")).alias("test_std"),
+        (F.col("deviation") / F.col("scale")).alias("test_std"),
         F.coalesce(F.when(is_indicator(), n_unset).otherwise(F.col("n_outside")), F.lit(0)).alias("n_outside"),
     )

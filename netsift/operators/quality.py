@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from netsift.functions.classes import DEFAULT_TAXONOMY, Taxonomy
 from netsift.functions.features import has_valid_features, invalid_features, value_sql
@@ -28,7 +29,12 @@ def invalid_records(records: DataFrame) -> DataFrame:
 
 def column_quality(rows: DataFrame) -> DataFrame:
     """Per numeric feature: counts of faults and the finite range. No rows give no report."""
-    values = rows.selectExpr(f"posexplode(array({', '.join(map(value_sql, NUMERIC_FEATURES))})) AS (slot, x)")
+    # Neighbouring integers beyond 2**53 are equal as doubles, so they are also compared as they are.
+    is_whole = {field.name: isinstance(field.dataType, IntegralType) for field in rows.schema}
+    wholes = ", ".join(f"`{name}`" if is_whole[name] else "0L" for name in NUMERIC_FEATURES)
+    doubles = ", ".join(map(value_sql, NUMERIC_FEATURES))
+    values = rows.selectExpr(f"array({wholes}) AS wholes", f"posexplode(array({doubles})) AS (slot, x)")
+    whole = F.get("wholes", "slot")
     is_finite = F.abs("x") < float("inf")
     finite = F.when(is_finite, F.col("x"))
     report = values.groupBy("slot").agg(
@@ -38,7 +44,7 @@ def column_quality(rows: DataFrame) -> DataFrame:
         F.count_if(finite < 0).alias("n_negative"),
         F.min(finite).alias("min_value"),
         F.max(finite).alias("max_value"),
-        (F.min(finite) == F.max(finite)).eqNullSafe(True).alias("is_constant"),
+        ((F.min(finite) == F.max(finite)) & (F.min(whole) == F.max(whole))).eqNullSafe(True).alias("is_constant"),
     )
     feature = F.get(constant_array(NUMERIC_FEATURES, "string"), "slot").alias("feature")
     return report.select(feature, *report.columns[1:])

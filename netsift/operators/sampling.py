@@ -12,7 +12,7 @@ PLOT_SAMPLE_SIZE = 5_000
 TUNING_SAMPLE_SIZE = 15_000
 
 
-def uniform_draw(key: str, seed: int = SEED) -> Column:
+def uniform_draw(key: Column | str, seed: int = SEED) -> Column:
     """A number in [0, 1) that is fixed by the key and the seed, and uniform over keys."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
 

@@ -36,12 +36,21 @@ def apply_deliveries(detector: Detector, deliveries: Mapping[str, DataFrame], ta
     table.compact()
 
 
+def read_quarantine(table: UpsertTable) -> DataFrame:
+    """The invalid records of all deliveries, once each."""
+    return table.output.read_appended("quarantine").distinct()
+
+
 def daily_deliveries(records: DataFrame) -> dict[str, DataFrame]:
-    """Cut a backlog of whole days into one delivery per UTC date of ``received_at``, named by that date.
+    """Cut a backlog into one delivery per UTC date of ``received_at``.
 
-    The backlog is filed by day first, so it is scanned once however many days it spans.
+    A delivery is named by its date and a checksum of its records, so a day that is offered again is applied again
+    exactly if it has changed. The backlog is filed by day first, so it is scanned once however many days it spans.
     """
     backlog = TableFolder(records.sparkSession, scratch_folder(records.sparkSession, "backlog"))
     by_day = backlog.write("records", records.withColumn("day", utc_date("received_at")), "day")
-    days = collect_bounded(by_day.select("day").distinct(), MAX_BACKFILL_DAYS, "days of deliveries")
-    return {day.isoformat(): by_day.where(F.col("day") == day).drop("day") for (day,) in sorted(days)}
+    checksums = by_day.groupBy("day").agg(F.sum(F.xxhash64("record_id").cast("decimal(20)")))
+    return {
+        f"{day}-{int(checksum) % 2**64:016x}": by_day.where(F.col("day") == day).drop("day")
+        for day, checksum in sorted(collect_bounded(checksums, MAX_BACKFILL_DAYS, "days of deliveries"))
+    }

@@ -55,6 +55,16 @@ def service_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.error_rates(_predicted_cases(Tables(spark, data_dir)), ["model", "service"])
 
 
+def difficulty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each model's accuracy by difficulty, to see whether its score rests on the easy rows."""
+    return metrics.accuracy_by_difficulty(_predicted_cases(Tables(spark, data_dir)))
+
+
+def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the tuned forest with each other model case by case, to tell a real gain from noise."""
+    return metrics.disagreement(_predicted_cases(Tables(spark, data_dir)), TUNED_FOREST)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact one-vs-rest ROC points of every model and class."""
     return roc.roc_points(roc.rank_scores(_scored_cases(Tables(spark, data_dir))))

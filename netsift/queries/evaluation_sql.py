@@ -114,3 +114,22 @@ SELECT max(accuracy) AS accuracy, max(precision) AS precision, max(recall) AS re
     {_MEAN_AUC} AS mean_auc, (SELECT count(*)::INT FROM {CATALOG}) AS n_features,
     (SELECT count(*) FROM {MAPPED_TRAIN}) AS n_train, (SELECT count(*) FROM {MAPPED_TEST}) AS n_test
 FROM {MODEL_METRICS} WHERE model = {_SELECTED}"""
+
+DIFFICULTY_REPORT = f"""
+SELECT *, n_correct / n AS accuracy, n / sum(n) OVER (PARTITION BY model) AS share,
+    if(difficulty IS NULL, NULL, sum(n_correct) OVER so_far / sum(n) OVER so_far) AS accuracy_up_to
+FROM (
+    SELECT model, test_connections.difficulty, count(*) AS n, {count_where("predicted_class = attack_class")} AS n_correct
+    FROM {CASES} JOIN test_connections USING (conn_id) GROUP BY ALL)
+WINDOW so_far AS (PARTITION BY model, difficulty IS NULL ORDER BY difficulty)"""
+
+_OUTCOMES = f"(SELECT model, conn_id, predicted_class = attack_class AS is_right FROM {CASES})"
+MODEL_DISAGREEMENT = f"""
+SELECT other.model, count(*) AS n, {count_where("selected.is_right AND other.is_right")} AS n_both_right,
+    {count_where("selected.is_right > other.is_right")} AS n_only_selected,
+    {count_where("selected.is_right < other.is_right")} AS n_only_other,
+    n - n_both_right - n_only_selected - n_only_other AS n_both_wrong,
+    (n_only_selected - n_only_other) / n AS accuracy_gain,
+    (n_only_selected - n_only_other) / sqrt(nullif(n_only_selected + n_only_other, 0)) AS z
+FROM {_OUTCOMES} AS selected JOIN {_OUTCOMES} AS other USING (conn_id)
+WHERE selected.model = {_SELECTED} AND other.model <> {_SELECTED} GROUP BY other.model"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from netsift.functions.features import ENGINEERED_FEATURES
 from netsift.models.preprocessor import Preprocessor
-from netsift.models.projection import Projection, standardized_vector
+from netsift.models.projection import Projection, project_vectors
 from netsift.operators import encoding, folds, labelling, moments, sampling
 from netsift.plans.design_matrix import publish_design_matrix
 from netsift.plans.scoring import standardize_records
@@ -35,7 +35,8 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand protocol, service and flag of both splits into the indicators that training defines."""
     tables = Tables(spark, data_dir)
-    encoded = Preprocessor.fit(tables.usable_train).one_hot(labelling.usable_rows(tables.splits, tables.taxonomy))
+    catalog = encoding.feature_catalog(tables.usable_train)
+    encoded = encoding.one_hot(labelling.usable_rows(tables.splits, tables.taxonomy), catalog)
     return encoded.select("split", "conn_id", "indicators", "active_columns")
 
 
@@ -91,30 +92,20 @@ def learning_curve_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.learning_curve_subsets(_training_folds(Tables(spark, data_dir)))
 
 
-def _training_projection(tables: Tables) -> tuple[Projection, list[str]]:
-    preprocessor = Preprocessor.fit(tables.usable_train)
-    return Projection.fit(tables.usable_train, preprocessor.vector(), len(preprocessor.names)), preprocessor.names
-
-
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project all usable training rows onto their first two principal components."""
-    tables = Tables(spark, data_dir)
-    projection, _ = _training_projection(tables)
-    return projection.transform(tables.usable_train, ["conn_id", "attack_class"])
+    train = Tables(spark, data_dir).usable_train
+    preprocessor = Preprocessor.fit(train)
+    return Projection.fit(train, preprocessor).transform(train, preprocessor, ["conn_id", "attack_class"])
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features make up the first two principal components, and how much variance those explain."""
-    projection, names = _training_projection(Tables(spark, data_dir))
-    return projection.components(spark, names)
+    train = Tables(spark, data_dir).usable_train
+    preprocessor = Preprocessor.fit(train)
+    return Projection.fit(train, preprocessor).components(spark, preprocessor.names)
 
 
 def vector_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize a table of plain vectors and project it onto two principal components."""
-    rows = Tables(spark, data_dir).finite_embeddings
-    projection = Projection.fit(rows, standardized_vector(rows, "embedding", EMBEDDING_WIDTH), EMBEDDING_WIDTH)
-    ratios = {
-        f"variance_ratio{number}": F.lit(ratio).cast("double")
-        for number, ratio in enumerate(projection.variance_ratios, start=1)
-    }
-    return projection.transform(rows, ["vec_id"]).withColumns(ratios)
+    return project_vectors(Tables(spark, data_dir).finite_embeddings, "embedding", EMBEDDING_WIDTH, ["vec_id"])

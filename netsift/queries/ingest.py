@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from netsift.operators import captures, labelling, quality
 from netsift.operators.copies import drop_copies
 from netsift.operators.ordering import number_rows
-from netsift.plans.ingest import load_captures, read_loaded, separate_connections
+from netsift.plans.ingest import load_captures, load_study_input, read_loaded, separate_connections
 from netsift.runtime import run_concurrently, scratch_folder, spread, union_all
 from netsift.sources.csv_files import read_connections, write_connections
 from netsift.sources.tables import Tables
@@ -19,6 +19,12 @@ def ingest_csv_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_loaded(spark, output_dir)
 
 
+def tolerant_study_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the usable rows of the capture files however their numbers are written, setting the other lines aside."""
+    tables = Tables(spark, data_dir)
+    return load_study_input(tables.read("capture_lines"), scratch_folder(spark, "study-input"), tables.taxonomy)
+
+
 def csv_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every capture file: loaded, or why not."""
     tables = Tables(spark, data_dir)

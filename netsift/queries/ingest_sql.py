@@ -15,11 +15,16 @@ from netsift.schema import LABELLED_COLUMNS, NUMERIC_FEATURES, column_type
 _TYPES = {name: column_type(name).simpleString() for name in LABELLED_COLUMNS}
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
-_RECORDS = f"""(
+
+def _records(lines: str) -> str:
+    return f"""(
     SELECT *, CASE WHEN line <> '' AND regexp_full_match(line, '{_FIELD}(?:,{_FIELD})*') THEN
         [if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
             FOR field IN regexp_extract_all(line || ',', '({_FIELD}),', 1)] END AS fields
-    FROM capture_lines)"""
+    FROM {lines})"""
+
+
+_RECORDS = _records("capture_lines")
 _HEADERS = f"(SELECT file_id, fields AS header FROM {_RECORDS} WHERE line_no = 1)"
 _BODY = f"(SELECT * FROM {_RECORDS} LEFT JOIN {_HEADERS} USING (file_id) WHERE line_no > 1)"
 
@@ -46,6 +51,23 @@ _TYPED = ", ".join(f'try_cast("{name}" AS {kind}) AS "{name}"' for name, kind in
 INGEST_CSV_CAPTURES = f"""
 SELECT file_id, line_no, split, {_TYPED}, attack_class FROM {_OUTCOMES} WHERE outcome = 'loaded'"""
 
+_UNMARKED = _records(
+    "(SELECT * REPLACE (if(line_no = 1 AND line[1] = chr(65279), line[2:], line) AS line) FROM capture_lines)"
+)
+_ANY_NUMBER = """if(regexp_full_match("{0}", ' *[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)? *'),
+    try_cast("{0}" AS DOUBLE), NULL) AS "{0}" """
+_AS_DOUBLES = ", ".join(name if kind == "string" else _ANY_NUMBER.format(name) for name, kind in _TYPES.items())
+TOLERANT_STUDY_INPUT = f"""
+SELECT * FROM (
+    SELECT file_id, line_no, split, {_AS_DOUBLES}, attack_class
+    FROM (
+        SELECT file_id, line_no, split, {_BY_NAME}
+        FROM {_UNMARKED} JOIN (SELECT file_id, fields AS header FROM {_UNMARKED} WHERE line_no = 1) USING (file_id)
+        WHERE line_no > 1 AND len(fields) = len(header)
+            AND list_sort([name FOR name IN header IF name IN {LABELLED_COLUMNS}]) = {sorted(LABELLED_COLUMNS)})
+    JOIN attack_taxonomy USING (label))
+WHERE {VALID}"""
+
 CSV_INGEST_AUDIT = f"""
 SELECT file_id, outcome, count(*) AS n_lines, min(line_no) AS first_line_no FROM {_OUTCOMES} GROUP BY ALL"""
 
@@ -76,12 +98,13 @@ SELECT * FROM (
 WHERE NOT label_ok OR len(bad_columns) > 0"""
 
 _SOURCES = f"(SELECT * FROM {SPLITS} UNION ALL BY NAME SELECT 'live' AS split, * FROM {LIVE})"
+_SPELLINGS = unpivoted(_SOURCES, {name: f'"{name}"::VARCHAR' for name in NUMERIC_FEATURES})
 COLUMN_QUALITY_REPORT = f"""
 SELECT split AS source, feature, count(*) AS n_rows, {count_where("value IS NULL")} AS n_null,
     {count_where("NOT isfinite(value)")} AS n_not_finite, {count_where("isfinite(value) AND value < 0")} AS n_negative,
     min(value) FILTER (WHERE isfinite(value)) AS min_value, max(value) FILTER (WHERE isfinite(value)) AS max_value,
-    coalesce(min_value = max_value, false) AS is_constant
-FROM {unpivoted(_SOURCES, {name: f'"{name}"::DOUBLE' for name in NUMERIC_FEATURES})}
+    count(DISTINCT if(value = 0, '0', spelling)) FILTER (WHERE isfinite(value)) = 1 AS is_constant
+FROM (SELECT split, feature, value AS spelling, value::DOUBLE AS value FROM {_SPELLINGS})
 GROUP BY split, feature"""
 
 MAP_ATTACK_LABELS = f"""

@@ -4,21 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift.functions.classes import class_name, per_class
-from netsift.models import importance, selection
+from netsift.models import explanations, importance, selection
+from netsift.models.detector import Detector
 from netsift.models.logistic import LogisticSettings
 from netsift.models.preprocessor import Preprocessor
 from netsift.models.training_set import TrainingSet
 from netsift.models.trees import ForestSettings, TreeSettings
 from netsift.operators.folds import stratified_folds
-from netsift.plans.scoring import classify_records, score_records
-from netsift.plans.training import train_baselines, train_detector, tune_forest
+from netsift.operators.quality import valid_records
+from netsift.plans.ingest import load_captures, read_loaded, separate_connections
+from netsift.plans.scoring import score_beside_unsaved
+from netsift.plans.training import (
+    evaluate_all_models,
+    grow_full_forest,
+    retrain_detector,
+    train_baselines,
+    train_detector,
+    tune_forest,
+)
 from netsift.runtime import scratch_folder
+from netsift.sources.outputs import OutputFolder
 from netsift.sources.tables import EMBEDDING_WIDTH, Tables
 
 
+def _fitted(tables: Tables, settings: selection.Settings) -> selection.Classifier:
+    with TrainingSet.of(tables.usable_train) as training:
+        return settings.fit(training)
+
+
 def _test_predictions(tables: Tables, settings: selection.Settings) -> DataFrame:
-    classifier = settings.fit(TrainingSet.of(tables.usable_train))
-    return selection.predict(classifier, tables.usable_test).select(
+    return selection.predict(_fitted(tables, settings), tables.usable_test).select(
         "conn_id",
         class_name("y").alias("true_class"),
         class_name("prediction").alias("predicted_class"),
@@ -33,7 +48,7 @@ def logistic_regression_predictions(spark: SparkSession, data_dir: str) -> DataF
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic baseline and list each standardized feature's weight for each class."""
-    return LogisticSettings().fit(TrainingSet.of(Tables(spark, data_dir).usable_train)).coefficients(spark)
+    return _fitted(Tables(spark, data_dir), LogisticSettings()).coefficients(spark)
 
 
 def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +58,8 @@ def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the depth-15 tree and list its nodes as rules that an analyst can read and recount."""
-    return TreeSettings().rules(TrainingSet.of(Tables(spark, data_dir).usable_train))
+    with TrainingSet.of(Tables(spark, data_dir).usable_train) as training:
+        return TreeSettings().rules(training)
 
 
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +69,36 @@ def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the 100-tree forest and list its twenty most important features."""
-    detector = ForestSettings().fit(TrainingSet.of(Tables(spark, data_dir).usable_train))
-    features, trees = detector.preprocessor.to_table(spark), detector.forest.to_table(spark)
-    return importance.top_features(importance.gini_importance(features, trees))
+    detector = _fitted(Tables(spark, data_dir), ForestSettings())
+    importances = importance.gini_importance(detector.preprocessor.to_table(spark), detector.forest.trees)
+    return importance.top_features(importances)
+
+
+def trained_forest_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the 100-tree forest and rank its features by Shapley contribution on the test traffic and by Gini gain."""
+    tables = Tables(spark, data_dir)
+    return explanations.compare_rankings(_fitted(tables, ForestSettings()), valid_records(tables.test))
+
+
+def fully_grown_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow 100 trees until no leaf can be split, save them as a detector, and list all their nodes."""
+    return grow_full_forest(Tables(spark, data_dir).usable_train, scratch_folder(spark, "detector"))
+
+
+def trained_models_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the study's four classifiers and give the confusion counts and ROC areas of each."""
+    tables = Tables(spark, data_dir)
+    return evaluate_all_models(tables.usable_train, tables.usable_test, scratch_folder(spark, "evaluation"))
+
+
+def retrain_on_new_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the detector with the captures delivered for training, and compare it with the deployed one."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "retraining")
+    load_captures(tables.read("capture_lines").where(F.col("split") == "train"), f"{folder}/lines", tables.taxonomy)
+    separate_connections(read_loaded(spark, f"{folder}/lines"), f"{folder}/rows", tables.taxonomy)
+    captured = OutputFolder(spark, f"{folder}/rows").current().read("clean")
+    deployed = Detector.load(spark, data_dir)
+    return retrain_detector(deployed, tables.usable_train, captured, tables.usable_test, f"{folder}/detector")
 
 
 def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +147,4 @@ def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a detector, classify live records from the saved files, and show that saving lost nothing."""
     tables, detector_dir = Tables(spark, data_dir), scratch_folder(spark, "detector")
     unsaved = train_detector(tables.usable_train, detector_dir)
-    before = classify_records(unsaved, tables.live).selectExpr("record_id", "predicted_class AS class_before_save")
-    after = score_records(detector_dir, tables.live, scratch_folder(spark, "predictions"))
-    return after.select("record_id", "conn_id", "predicted_class", "confidence").join(before, "record_id")
+    return score_beside_unsaved(detector_dir, unsaved, tables.live, scratch_folder(spark, "predictions"))

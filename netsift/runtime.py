@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,19 +17,21 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 LARGEST_FUSED_METHOD_BYTES = 2750
 _MIN_BYTES_PER_TASK = 100 * 2**10
 _MAX_SPREAD_BYTES_PER_CORE = 4 * 2**20
+_MAX_SALTS = 256
 
 
 def tune_session(spark: SparkSession) -> SparkSession:
     """Keep scans of all the features in small generated methods, unless the session sets its own limit.
 
     By default Spark fuses such a scan into one method that the JVM compiles late or never, several times slower.
+    This is for whoever owns the session; the library's jobs never change its settings.
     """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, LARGEST_FUSED_METHOD_BYTES)
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, LARGEST_FUSED_METHOD_BYTES)
     return spark
 
 
@@ -55,7 +57,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Its partitions and row order survive a lost executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    checkpointed = rows.checkpoint()
+    checkpointed._own_files = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    return checkpointed
+
+
+def release(*materialized: DataFrame) -> None:
+    """Delete the files of results of :func:`materialize` that nothing will read again. Other tables are refused."""
+    for rows in materialized:
+        spark = rows.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(vars(rows).pop("_own_files"))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -73,6 +85,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def merge_salt(rows: DataFrame) -> Column:
+    """A column ``salt`` that is constant within a task, so that grouping by it spreads large partial results.
+
+    Each task still makes one sketch per group, but a few groups are merged by many tasks instead of a few.
+    """
+    return (F.spark_partition_id() % min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)).alias("salt")
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a table that is small by nature, failing rather than truncating if it is not."""
     collected = rows.limit(max_rows + 1).collect()
@@ -120,7 +140,9 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]],
             pool.shutdown(cancel_futures=True)
 
 
-def map_concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def map_concurrently(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> dict[Item, Result]:
     """Run ``step`` once for each distinct item, side by side, and return the results by item."""
     distinct = list(dict.fromkeys(items))
-    return dict(zip(distinct, run_concurrently(spark, [partial(step, item) for item in distinct])))
+    return dict(zip(distinct, run_concurrently(spark, [partial(step, item) for item in distinct], at_once)))

@@ -3,11 +3,14 @@
 A job writes into a new version folder and then creates one marker file for it. Readers follow markers only,
 so a job that stops halfway changes nothing, and a rerun replaces the earlier output in one step. Nothing is
 renamed or deleted, which also makes this safe on object stores. A folder belongs to one job at a time.
+
+Markers lie in a tree of folders by the digits of their number, so finding the newest never lists them all.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,6 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from netsift.runtime import local_table, map_concurrently
 from netsift.sources import files
 
+MAX_OPEN_VERSIONS = 10
+
+_COMPACTION = "compacted-from-"
+_DIGITS, _DIGITS_PER_FOLDER = 10, 2
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -49,6 +57,19 @@ class TableFolder:
         return self.write("manifest", manifest.coalesce(1))
 
 
+def read_together(parts: Sequence[TableFolder]) -> dict[str, DataFrame]:
+    """Each table that any of the folders has, with the rows of all of them."""
+    spark, paths = parts[0].spark, {}
+    for part in parts:
+        for file_name in files.names_descending(spark, part.table_path("*")):
+            paths.setdefault(file_name.removesuffix(".parquet"), []).append(f"{part.path}/{file_name}")
+    return {name: spark.read.parquet(*of_table) for name, of_table in paths.items()}
+
+
+def _concatenate(parts: Sequence[TableFolder], whole: TableFolder) -> None:
+    whole.write_all(read_together(parts))
+
+
 class OutputFolder:
     """The published versions of one job's output. A version is named ``NUMBER.ATTEMPT.TAG``."""
 
@@ -56,15 +77,32 @@ class OutputFolder:
         self.spark = spark
         self.path = path
 
-    def _names(self, pattern: str = "*") -> Iterator[str]:
-        return files.names_descending(self.spark, f"{self.path}/published/{pattern}")
+    def _marker_folder(self, digits: str) -> str:
+        starts = range(0, min(len(digits), _DIGITS - _DIGITS_PER_FOLDER), _DIGITS_PER_FOLDER)
+        return "/".join([self.path, "published", *(digits[start : start + _DIGITS_PER_FOLDER] for start in starts)])
+
+    def _names(self, below: float = math.inf, digits: str = "") -> Iterator[str]:
+        """The published names whose number starts with ``digits`` and lies ``below`` a limit, newest first."""
+        for entry in files.names_descending(self.spark, f"{self._marker_folder(digits)}/[0-9]*"):
+            if len(digits) == _DIGITS - _DIGITS_PER_FOLDER:
+                if _number(entry) < below:
+                    yield entry
+            elif int((digits + entry).ljust(_DIGITS, "0")) < below:
+                yield from self._names(below, digits + entry)
+
+    def _live_names(self, below: float = math.inf) -> Iterator[str]:
+        for name in self._names(below):
+            yield name
+            if _first_number(name) < _number(name):
+                yield from self._live_names(_first_number(name))
+                return
 
     def _version(self, name: str) -> TableFolder:
         return TableFolder(self.spark, f"{self.path}/versions/{name}")
 
     def versions(self) -> Iterator[TableFolder]:
-        """The complete versions, newest first."""
-        return map(self._version, self._names())
+        """The complete versions, newest first, without those that a compaction has replaced."""
+        return map(self._version, self._live_names())
 
     def current(self) -> TableFolder:
         """The newest complete version."""
@@ -82,15 +120,48 @@ class OutputFolder:
 
     def has_tag(self, tag: str) -> bool:
         """Whether a version has this tag, which is how incremental jobs recognise a replayed input."""
-        return any(self._names(f"*.{_checked(tag)}"))
+        attempts = files.names_descending(self.spark, f"{self.path}/tags/{_checked(tag)}/[0-9]*")
+        return any(files.exists(self.spark, f"{self._marker_folder(name)}/{name}") for name in attempts)
 
     @contextmanager
     def publish(self, tag: str = "run") -> Iterator[TableFolder]:
         """Give an empty folder to write into, and publish it if the block ends without an error."""
-        number = int(next(self._names(), "0").split(".")[0]) + 1
-        name = f"{number:010d}.{uuid.uuid4().hex[:8]}.{_checked(tag)}"
+        name = f"{_number(next(self._names(), '0')) + 1:0{_DIGITS}d}.{uuid.uuid4().hex[:8]}.{_checked(tag)}"
         yield self._version(name)
-        files.create_text(self.spark, f"{self.path}/published/{name}", "")
+        files.create_text(self.spark, f"{self.path}/tags/{tag}/{name}", "")
+        files.create_text(self.spark, f"{self._marker_folder(name)}/{name}", "")
+
+    def compact(
+        self,
+        combine: Callable[[Sequence[TableFolder], TableFolder], None] = _concatenate,
+        max_open: int = MAX_OPEN_VERSIONS,
+    ) -> None:
+        """If there are too many versions that add up, publish one that ``combine`` fills in place of the newest.
+
+        An older version joins in only once the newer ones span half as many numbers, so a row is rewritten, and
+        readers open versions, a logarithmic number of times. Nothing else may be publishing meanwhile.
+        """
+        names = list(self._live_names())
+        if len(names) <= max_open:
+            return
+        chosen = names[:1]
+        for name in names[1:]:
+            if _number(name) - _first_number(name) > 2 * (_number(names[0]) - _number(name)):
+                break
+            chosen.append(name)
+        if len(chosen) > 1:
+            with self.publish(f"{_COMPACTION}{_first_number(chosen[-1])}") as whole:
+                combine([self._version(name) for name in chosen], whole)
+
+
+def _number(name: str) -> int:
+    return int(name.partition(".")[0])
+
+
+def _first_number(name: str) -> int:
+    """The oldest version whose rows this one holds."""
+    tag = name.rpartition(".")[2]
+    return int(tag.removeprefix(_COMPACTION)) if tag.startswith(_COMPACTION) else _number(name)
 
 
 def _checked(tag: str) -> str:

@@ -6,52 +6,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsift.sources.outputs import OutputFolder
+from netsift.sources.outputs import MAX_OPEN_VERSIONS, OutputFolder, TableFolder, read_together
+
+_CHANGES = "changes"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Holds, for each ``key``, the row that is greatest by ``newest_by`` (nulls are least).
 
-    A merge stores only its own rows, so its cost does not grow with the table. A read resolves the merges
-    against the last snapshot, and :meth:`compact` folds them into a new one.
+    A merge stores only its own rows, so its cost does not grow with the table. A read resolves the merges against
+    each other, and :meth:`compact` folds the recent ones together.
     """
 
     output: OutputFolder
     key: Sequence[str]
     newest_by: Sequence[str]
-    max_open_tables: int = 10
+    max_open_tables: int = MAX_OPEN_VERSIONS
 
     def merge(self, tag: str, changes: DataFrame, **side_tables: DataFrame) -> None:
-        """Apply ``changes`` and store ``side_tables`` in one atomic step, unless ``tag`` is already applied.
+        """Apply ``changes`` and append ``side_tables`` in one atomic step, unless ``tag`` is already applied.
 
-        The order of merges does not matter, so those with different tags may run side by side.
+        A tag must therefore stand for its exact input. The order of merges does not matter, so those with different
+        tags may run side by side.
         """
         if not self.output.has_tag(tag):
             with self.output.publish(tag) as version:
-                version.write_all({"changes": self._newest(changes), **side_tables})
+                version.write_all({_CHANGES: self._newest(changes), **side_tables})
 
     def compact(self) -> None:
-        """Write a snapshot if a read has to open too many tables. No merge may be running meanwhile."""
-        if len(self._live_paths()) > self.max_open_tables:
-            with self.output.publish("snapshot") as version:
-                version.write("snapshot", self.read())
+        """Fold recent merges together if a read has to open too many tables. No merge may be running meanwhile."""
+
+        def fold(parts: Sequence[TableFolder], whole: TableFolder) -> None:
+            tables = read_together(parts)
+            whole.write_all(tables | {_CHANGES: self._newest(tables[_CHANGES])})
+
+        self.output.compact(fold, self.max_open_tables)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        paths = self._live_paths()
-        if not paths:
-            raise FileNotFoundError(f"nothing has been merged into {self.output.path}")
-        stored = self.output.spark.read.parquet(*paths)
-        return stored if len(paths) == 1 else self._newest(stored)
-
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for version in self.output.versions():
-            if version.has("snapshot"):
-                return [*paths, version.table_path("snapshot")]
-            paths.append(version.table_path("changes"))
-        return paths
+        return self._newest(self.output.read_appended(_CHANGES))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         payload = [name for name in rows.columns if name not in (*self.key, *self.newest_by)]

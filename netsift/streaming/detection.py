@@ -20,14 +20,16 @@ def start_scoring(detector: Detector, records: DataFrame, output_dir: str, every
     detector.preprocessor.check_input(records)
 
     def publish(batch: DataFrame, tag: str) -> None:
+        output = OutputFolder(batch.sparkSession, output_dir)
         batch.persist()
         try:
             classified = detector.classify(valid_records(batch), ["record_id", "conn_id", "sensor", "seen_at"])
-            with OutputFolder(batch.sparkSession, output_dir).publish(tag) as version:
+            with output.publish(tag) as version:
                 version.write("predictions", classified.drop("probability", "prediction"))
                 version.write("quarantine", invalid_records(batch))
         finally:
             batch.unpersist()
+        output.compact()
 
     return start_stream(drop_copies(records), output_dir, publish, every=every)
 

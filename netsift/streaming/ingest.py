@@ -1,6 +1,6 @@
 """Load CSV capture files as they land in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from netsift.functions.classes import DEFAULT_TAXONOMY, Taxonomy
@@ -16,14 +16,18 @@ def start_capture_ingest(
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
     files_per_batch: int = 10_000,
     every: str | None = None,
+    file_id: Column | None = None,
 ) -> StreamingQuery:
     """Load each file that lands, whole, under ``landing_dir/split=NAME/`` exactly once.
 
     The result is the table of :func:`load_captures`; read it with ``read_loaded`` and ``read_rejected``.
+    Files are identified by their path, unless ``file_id`` derives another id from that column.
     """
 
     def publish(batch: DataFrame, tag: str) -> None:
         load_captures(number_lines(batch), output_dir, taxonomy, tag)
 
     blocks = capture_blocks(spark, landing_dir, {"maxFilesPerTrigger": files_per_batch})
+    if file_id is not None:
+        blocks = blocks.withColumn("file_id", file_id)
     return start_stream(blocks, output_dir, publish, every=every)

@@ -14,6 +14,7 @@ from netsift.operators.encoding import categories
 from netsift.operators.metrics import METRICS, class_margins, logged_predictions, metrics_of_margins
 from netsift.operators.moments import scaler_table, slot_moments
 from netsift.operators.quality import valid_records
+from netsift.runtime import materialize, shuffle_partitions
 from netsift.sources.outputs import OutputFolder
 from netsift.streaming.sinks import read_updated, start_snapshots, start_updates
 
@@ -25,7 +26,8 @@ def start_model_metrics(
     scores: DataFrame, truth: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each model's metrics over all its distinct scores so far, against the static mapped ``truth``."""
-    cases = drop_copies(logged_predictions(scores), ["model", "conn_id"]).join(truth.select("conn_id", "y"), "conn_id")
+    by_key = materialize(truth.select("conn_id", "y").repartition(shuffle_partitions(truth.sparkSession), "conn_id"))
+    cases = drop_copies(logged_predictions(scores), ["model", "conn_id"]).join(by_key, "conn_id")
     return start_snapshots(class_margins(cases), output_dir, "metrics", metrics_of_margins, every)
 
 

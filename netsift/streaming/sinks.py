@@ -11,25 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netsift.runtime import tune_session
+from netsift.runtime import LARGEST_FUSED_METHOD_BYTES, METHOD_LIMIT_SETTING
 from netsift.sources.outputs import OutputFolder
 from netsift.sources.upserts import UpsertTable
 
 # State holds every record's key, so it belongs on disk rather than on the heap, and is saved as changes only.
-_STATE_DEFAULTS = {
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    METHOD_LIMIT_SETTING: LARGEST_FUSED_METHOD_BYTES,
 }
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state defaults that the session does not override. A stream copies its settings as it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults that the session does not override. A stream copies its settings as it starts."""
+    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, _STREAM_DEFAULTS[name])
     try:
         yield
     finally:
@@ -48,7 +49,7 @@ def start_stream(
 
     The stream polls at the interval ``every``, such as ``"1 minute"``. Without one, it catches up and stops.
     """
-    spark = tune_session(rows.sparkSession)
+    spark = rows.sparkSession
     output = OutputFolder(spark, output_dir)
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +62,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(publish_once).trigger(**trigger)
-    with _state_on_disk(spark):
+    with _stream_defaults(spark):
         return writer.option("checkpointLocation", f"{output_dir}/progress").start()
 
 

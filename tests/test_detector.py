@@ -1,5 +1,6 @@
 """Saved detectors, and their Shapley explanations against enumeration of all feature subsets."""
 
+import pickle
 import random
 
 import numpy as np
@@ -11,8 +12,11 @@ from netsift.models.detector import Detector
 from netsift.models.forest import Forest
 from netsift.models.importance import gini_importance
 from netsift.models.preprocessor import Preprocessor
+from netsift.models.training_set import TrainingSet
+from netsift.models.trees import ForestSettings
 from netsift.operators.quality import valid_records
 from netsift.plans.scoring import score_records
+from netsift.plans.training import train_detector
 from netsift.queries import detection
 from netsift.schema import CLASSES, LIVE_SCHEMA
 from netsift.sources.outputs import OutputFolder
@@ -45,7 +49,7 @@ def _standardized(records, key):
 def test_deep_random_trees_are_walked_and_explained_exactly(spark, n_rows):
     chance = random.Random(7)
     trees = [tree(_random_split(chance, 7)) for _ in range(3)]
-    forest = Forest.from_table(_tree_table(spark, trees))
+    [forest] = Forest.from_table(_tree_table(spark, trees)).blocks
     matrix = np.random.default_rng(7).integers(0, 5, (n_rows, 6)).astype(float)
     expected = [brute_force.forest_probabilities(trees, x) for x in matrix]
     np.testing.assert_allclose(forest.probabilities(matrix), expected)
@@ -54,17 +58,21 @@ def test_deep_random_trees_are_walked_and_explained_exactly(spark, n_rows):
 
 
 def test_a_forest_returns_to_the_table_it_came_from(spark):
-    table = _tree_table(spark, TREES)
-    assert_same_rows(Forest.from_table(table.repartition(3)).to_table(spark), table)
+    [block] = Forest.from_table(_tree_table(spark, TREES).repartition(3)).blocks
+    assert block.to_arrow().to_pylist() == TREES
 
 
 def test_cutting_a_forest_turns_small_or_deep_splits_into_leaves(spark):
     small, large = (1, 0.5, [1, 0, 0, 0, 0], [0, 3, 0, 0, 0]), (2, 0.5, [0, 0, 4, 0, 0], [0, 0, 0, 1, 0])
     forest = Forest.from_table(_tree_table(spark, [tree((0, 0.5, small, large)), tree([0, 0, 0, 0, 1])]))
     matrix = np.array([[0.0, 0, 0], [1, 0, 0]])
-    assert forest.cut(1, 30, 2).probabilities(matrix).tolist() == [[1, 0, 0, 0, 0], [0, 0, 1, 0, 0]]
-    assert forest.cut(1, 30, 5).probabilities(matrix).tolist() == [[0.25, 0.75, 0, 0, 0], [0, 0, 1, 0, 0]]
-    assert forest.cut(1, 1, 2).probabilities(matrix).tolist() == [[0.25, 0.75, 0, 0, 0], [0, 0, 0.8, 0.2, 0]]
+
+    def probabilities(max_depth, min_split):
+        return forest.first(1).cut(max_depth, min_split).blocks[0].probabilities(matrix).tolist()
+
+    assert probabilities(30, 2) == [[1, 0, 0, 0, 0], [0, 0, 1, 0, 0]]
+    assert probabilities(30, 5) == [[0.25, 0.75, 0, 0, 0], [0, 0, 1, 0, 0]]
+    assert probabilities(1, 2) == [[0.25, 0.75, 0, 0, 0], [0, 0, 0.8, 0.2, 0]]
 
 
 def test_a_tree_without_gain_does_not_dilute_importances(spark):
@@ -74,7 +82,7 @@ def test_a_tree_without_gain_does_not_dilute_importances(spark):
     assert dict(used.select("feature", "importance").collect()) == {"duration": 0, "src_bytes": 1}
 
 
-def test_parts_that_do_not_fit_together_are_refused(spark, odd_dir, monkeypatch):
+def test_parts_that_do_not_fit_together_are_refused(spark, odd_dir):
     detector, tables = Detector.load(spark, odd_dir), Tables(spark, odd_dir)
     with pytest.raises(ValueError, match="does not make"):
         Detector(detector.preprocessor.only(["duration"]), detector.forest)
@@ -84,9 +92,21 @@ def test_parts_that_do_not_fit_together_are_refused(spark, odd_dir, monkeypatch)
         Preprocessor.from_table(tables.read("saved_features").where("feature_pos <> 3"))
     with pytest.raises(ValueError, match="cannot be made"):
         Preprocessor.from_table(tables.read("saved_features").replace("hot", "difficulty"))
-    monkeypatch.setattr(forests, "MAX_NODES", 10)
-    with pytest.raises(ValueError, match="10 nodes"):
-        Detector.load(spark, odd_dir)
+    with pytest.raises(ValueError, match="at least one tree"):
+        Forest.from_table(_tree_table(spark, []))
+
+
+def test_a_forest_beyond_the_budget_is_read_by_the_tasks_block_by_block(spark, odd_dir, tmp_path, monkeypatch):
+    tables, settings = Tables(spark, odd_dir), ForestSettings(n_trees=12)
+    whole = settings.fit(TrainingSet.of(tables.usable_train))
+    expected = whole.score(tables.usable_test, ["conn_id"]), explanations.shapley_importance(whole, tables.usable_test)
+    monkeypatch.setattr(forests, "BLOCK_BYTES", 20_000)
+    train_detector(tables.usable_train, str(tmp_path), settings)
+    loaded = Detector.load(spark, str(tmp_path))
+    sizes = [len(block.roots) for block in loaded.forest.blocks]
+    assert sum(sizes) == 12 and max(sizes) < 6 and len(pickle.dumps(loaded.forest.blocks)) < 1000
+    assert_same_rows(loaded.score(tables.usable_test, ["conn_id"]), expected[0])
+    assert_same_rows(explanations.shapley_importance(loaded, tables.usable_test), expected[1])
 
 
 def test_scoring_quarantines_each_invalid_record_once(spark, odd_dir, tmp_path):

@@ -54,7 +54,7 @@ def test_tuning_searches_a_sample_and_refits_the_winner_on_all_rows(spark, table
     assert (result.n_search, result.n_train) == (600, tables.usable_train.count())
     assert (result.n_trees, result.max_depth) == (20, 7)
     assert result.cv_f1 >= 0.9 and result.accuracy >= 0.8
-    forest = Detector.load(spark, str(tmp_path)).forest
+    [forest] = Detector.load(spark, str(tmp_path)).forest.blocks
     assert len(forest.roots) == 20
     assert forest.class_weights[forest.roots].sum(axis=1).mean() == pytest.approx(result.n_train, rel=0.05)
 
@@ -76,7 +76,7 @@ def test_the_study_publishes_outputs_that_agree_with_each_other(spark, tables, t
     manifest = dict(stored.read("manifest").collect())
     sizes = {"classes": 10, "flags": 6, "histograms": 600, "correlations": 153, "projection": tuned.n_train}
     sizes |= {"confusion": 25, "class_report": 5, "importances": tuned.n_features}
-    sizes |= {"comparison": 3, "learning_curve": 14}
+    sizes |= {"comparison": 3, "learning_curve": 14, "confusion_by_model": 75, "roc_auc_by_model": 15}
     assert sizes.items() <= manifest.items()
     assert manifest["quarantine"] == tables.splits.count() - tuned.n_train - tuned.n_test
 

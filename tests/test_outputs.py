@@ -7,8 +7,8 @@ from unittest.mock import Mock
 import pytest
 
 from netsift.models.detector import Detector
-from netsift.plans.latest_predictions import apply_deliveries, prediction_table
-from netsift.runtime import collect_bounded, local_table, shared_folder
+from netsift.plans.latest_predictions import apply_deliveries, daily_deliveries, prediction_table, read_quarantine
+from netsift.runtime import collect_bounded, local_table, materialize, release, shared_folder
 from netsift.schema import LIVE_SCHEMA
 from netsift.sources import files
 from netsift.sources.outputs import OutputFolder
@@ -63,7 +63,7 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
         table.merge(f"merge-{number}", local_table(spark, changes, "name string, time int, note string"))
         table.compact()
         assert Counter(map(tuple, table.read().select("name", "note").collect())) == Counter(expected.items())
-    assert sum(version.has("snapshot") for version in table.output.versions()) == 2
+    assert len(list(tmp_path.glob("versions/*.compacted-*"))) == 2
 
 
 def test_deliveries_may_be_interrupted_replayed_and_out_of_order(spark, odd_dir, tmp_path, monkeypatch):
@@ -83,3 +83,57 @@ def test_deliveries_may_be_interrupted_replayed_and_out_of_order(spark, odd_dir,
     apply_deliveries(detector, {"monday": monday, "tuesday": tuesday}, table)
     assert latest_records() == [(7, 0), (8, 2), (9, 3)]
     assert [row.record_id for row in table.output.read_appended("quarantine").collect()] == [5]
+
+
+def test_a_day_offered_again_with_more_records_loses_none(spark, odd_dir, tmp_path):
+    detector, table = Detector.load(spark, odd_dir), prediction_table(spark, str(tmp_path))
+    morning = [record(1), record(2, hot=None)]
+    for records in morning, [*morning, record(3)], [record(3), *morning]:
+        apply_deliveries(detector, daily_deliveries(frame(spark, records, LIVE_SCHEMA)), table)
+    assert sorted(row.record_id for row in table.read().collect()) == [1, 3]
+    assert len(list(table.output.versions())) == 2 and read_quarantine(table).count() == 1
+
+
+def test_publishing_and_reading_stay_cheap_however_many_versions_there_were(spark, tmp_path, monkeypatch):
+    output, contents, listed = OutputFolder(spark, str(tmp_path)), {}, []
+
+    def combine(parts, whole):
+        contents[whole.path] = [number for part in parts for number in contents[part.path]]
+
+    for number in range(230):
+        with output.publish(f"batch-{number}") as version:
+            contents[version.path] = [number]
+        output.compact(combine, max_open=4)
+    assert sum(map(len, contents.values())) < 10 * 230
+
+    def counting(session, pattern, names=files.names_descending):
+        found = list(names(session, pattern))
+        listed.extend(found)
+        return iter(found)
+
+    monkeypatch.setattr(files, "names_descending", counting)
+    assert output.has_tag("batch-0") and not output.has_tag("batch-230") and output.current()
+    assert len(listed) <= 110
+    live = list(output.versions())
+    assert len(live) <= 6 and sorted(number for part in live for number in contents[part.path]) == list(range(230))
+
+
+def test_compaction_keeps_every_row_of_every_table(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    for number in range(4):
+        with output.publish() as version:
+            version.write_all({"all": spark.range(number, number + 1), f"only_{number % 2}": spark.range(1)})
+        output.compact(max_open=2)
+    assert len(list(output.versions())) == 2
+    assert sorted(row.id for row in output.read_appended("all").collect()) == [0, 1, 2, 3]
+    assert output.read_appended("only_0").count() == 2
+
+
+def test_only_own_checkpoints_can_be_released(spark):
+    rows = materialize(spark.range(3))
+    with pytest.raises(KeyError):
+        release(rows.select("id"))
+    pattern = f"{shared_folder(spark)}/rdd-*"
+    n_before = len(list(files.names_descending(spark, pattern)))
+    release(rows)
+    assert len(list(files.names_descending(spark, pattern))) == n_before - 1

@@ -6,6 +6,7 @@ import pytest
 
 from netsift.models.detector import Detector
 from netsift.operators.copies import drop_copies
+from netsift.operators.folds import stratified_folds
 from netsift.operators.moments import slot_moments
 from netsift.queries import evaluation, features, ingest, profile
 from netsift.runtime import LARGEST_FUSED_METHOD_BYTES
@@ -59,3 +60,21 @@ def test_no_cross_joins_and_only_slice_totals_in_a_single_partition(spark, small
     assert not re.search("Cartesian|NestedLoop", plan)
     for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert "HashAggregate(keys=[_slice" in gathered
+
+
+@pytest.mark.parametrize("query", [profile.class_quantiles_approx, evaluation.roc_auc_approx, evaluation.roc_curve_approx])
+def test_sketches_are_merged_in_salted_parts_first(spark, small_dir, plan_of, query):
+    plan = plan_of(query(spark, small_dir), "simple")
+    [keys] = re.findall(r"Exchange hashpartitioning\((.*)\n.*partial_(?:count\(duration|count\(1\), partial_perc)", plan)
+    assert "salt" in keys
+
+
+def test_folds_are_applied_without_shuffling_the_rows(spark, small_dir, plan_of):
+    assert "hashpartitioning" not in plan_of(stratified_folds(Tables(spark, small_dir).usable_train))
+
+
+def test_reading_tables_leaves_the_session_as_it_is(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    profile.top_flags(session, small_dir).collect()
+    assert session.conf.getAll == before

@@ -42,6 +42,10 @@ def _matrix(usable, names):
     return brute_force.feature_matrix(rows, names), np.array([row["y"] for row in rows])
 
 
+def _among(training, rows):
+    return training.where(F.col("conn_id").isin([row.conn_id for row in rows.collect()]))
+
+
 def _scores(settings, training, held_out):
     return selection.evaluate(settings.fit(training), held_out)
 
@@ -114,8 +118,8 @@ def test_a_tree_stops_only_at_pure_nodes_or_its_depth(spark, small_dir):
 def test_a_forest_depends_on_its_seed_but_not_on_storage_or_difficulty(spark, tables, training):
     grown = SMALL_FOREST.fit(training).forest
     restored = tables.usable_train.withColumn("difficulty", F.col("y")).repartition(5)
-    assert_same_rows(SMALL_FOREST.fit(TrainingSet.of(restored)).forest.to_table(spark), grown.to_table(spark))
-    assert replace(SMALL_FOREST, seed=1).fit(training).forest.feature.tolist() != grown.feature.tolist()
+    assert_same_rows(SMALL_FOREST.fit(TrainingSet.of(restored)).forest.trees, grown.trees)
+    assert replace(SMALL_FOREST, seed=1).fit(training).forest.blocks[0].feature.tolist() != grown.blocks[0].feature.tolist()
 
 
 def test_a_fully_grown_forest_can_be_explained(tables, training):
@@ -125,7 +129,7 @@ def test_a_fully_grown_forest_can_be_explained(tables, training):
 
 
 def test_a_leaf_share_bounds_the_size_of_trees(training):
-    forest = ForestSettings(n_trees=3, min_leaf_share=0.1).fit(training).forest
+    [forest] = ForestSettings(n_trees=3, min_leaf_share=0.1).fit(training).forest.blocks
     assert forest.class_weights.sum(axis=1).min() >= 0.1 * training.n_rows
 
 
@@ -163,7 +167,7 @@ def test_grid_scores_equal_those_of_separate_fits(training, folded, monkeypatch)
     monkeypatch.setattr(trees, "TREES_PER_BLOCK", 3)
     candidates = [SMALL_FOREST, replace(SMALL_FOREST, n_trees=3, min_split=25), SMALL_FOREST]
     found = sorted(selection.grid_search(folded, training.preprocessor, candidates).collect())
-    rest = TrainingSet.of(folded.where("fold <> 1"), training.preprocessor)
+    rest = _among(training, folded.where("fold <> 1"))
     for row, settings in zip(found, candidates[:2]):
         scores = [row.f1_fold0, row.f1_fold1, row.f1_fold2]
         assert row.f1_fold1 == pytest.approx(_scores(settings, rest, folded.where("fold = 1")).f1)
@@ -181,7 +185,7 @@ def test_the_learning_curve_fits_prefixes_of_the_other_folds(tables, training, f
     size = 2 * training.n_rows // 3 * 40 // 100
     prefix = folded.where("fold <> 2").orderBy("conn_id").limit(size)
     for series, rows in {"train": prefix, "validation": folded.where("fold = 2")}.items():
-        point, expected = curve[2, series], _scores(settings, TrainingSet.of(prefix, training.preprocessor), rows)
+        point, expected = curve[2, series], _scores(settings, _among(training, prefix), rows)
         assert (point.train_size, point.acc_fold2) == (size, pytest.approx(expected.accuracy))
         mean, std = np.mean(point[3:6]), np.std(point[3:6])
         assert point[6:] == pytest.approx((mean, std, mean - std, mean + std))
