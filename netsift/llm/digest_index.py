@@ -50,11 +50,12 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The distinct digests that the index lacks, each with its smallest ``doc_id`` as ``keep_id``."""
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+        distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+        # Spark moves an anti-join below a repartition, which would shuffle the index, but never below an aggregate
+        # that the condition names. This second aggregate costs no shuffle.
+        firsts = self._in_buckets(distinct).groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
         index = self.entries.hint("merge")
-        # Naming the aggregate in the condition keeps Spark from joining first, with all copies of a text in one task.
-        is_seen = (firsts.digest == index.digest) & firsts.keep_id.isNotNull()
-        return self._in_buckets(firsts).join(index, is_seen, "left_anti")
+        return firsts.join(index, (firsts.digest == index.digest) & firsts.keep_id.isNotNull(), "left_anti")
 
     def deduplicate(self, docs: DataFrame, increments: int = 1, keep: Sequence[str] = ()) -> DataFrame:
         """Add a delivery, and give ``doc_id``, the ``keep`` columns, ``digest``, ``keep_id``, ``group_size``, ``kept``.
