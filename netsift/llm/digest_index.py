@@ -76,6 +76,16 @@ class DigestIndex:
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
         return lookup(digests, groups, "digest", "doc_id").select(*digests.columns, "keep_id", "group_size", kept)
 
+    def compact_into(self, path: str, n_buckets: int | None = None) -> "DigestIndex":
+        """Copy the index into the new folder ``path``, with one sorted file per bucket, and give the copy.
+
+        Every delivery adds a file to each bucket, so do this now and then, with more ``n_buckets`` once the buckets
+        outgrow a task. This index is left as it is, and a copy that was interrupted is completed by a rerun.
+        """
+        copy = DigestIndex(self.spark, path, n_buckets or self.n_buckets)
+        copy.unseen(self.entries.withColumnRenamed("keep_id", "doc_id")).write.insertInto(copy.table)
+        return copy
+
     def _in_buckets(self, per_digest: DataFrame) -> DataFrame:
         """Partitioned like the index, so a join goes bucket by bucket and an append writes one file for each."""
         return per_digest.repartition(self.n_buckets, "digest")
