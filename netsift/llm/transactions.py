@@ -41,7 +41,7 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 1000, captured_at: d
 
 def _revisits(large_pages: DataFrame) -> DataFrame:
     """The ``page_id`` and ``digest`` of each page whose payload a page with a larger id, ``original_id``, has too."""
-    digests = stored(large_pages.select("page_id", "digest"))
+    digests = stored(large_pages.select("page_id", "digest").distinct())
     originals = digests.groupBy("digest").agg(F.max("page_id").alias("original_id"))
     return stored(lookup(digests, originals, "digest", "page_id").where("page_id < original_id"))
 
@@ -111,17 +111,22 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def _memberships(records: DataFrame, is_response: Column) -> DataFrame:
-    """The ``capture_id`` of every ``record_id`` that is tied to a response. Only identifiers are shuffled."""
+    """The ``capture_id`` of every ``record_id`` that is tied to a response. Only identifiers are shuffled.
+
+    Both sides of each join are reduced first, so the copies of a record neither multiply nor meet in one task.
+    """
     own_and_named = F.explode(F.array_append("concurrent_to", F.col("record_id")))
     claims = records.where(is_response).select(own_and_named.alias("named"), F.col("record_id").alias("capture_id"))
-    pointers = records.where(~is_response).select("record_id", F.explode("concurrent_to").alias("named"))
+    pointers = records.where(~is_response).select("record_id", F.explode("concurrent_to").alias("named")).distinct()
+
+    def settled(members: DataFrame) -> DataFrame:
+        return members.groupBy("named").agg(F.min("capture_id").alias("capture_id"))
 
     def pointing_at(members: DataFrame) -> DataFrame:
-        return pointers.join(members, "named").select(F.col("record_id").alias("named"), "capture_id")
+        return pointers.join(settled(members), "named").select(F.col("record_id").alias("named"), "capture_id")
 
     direct = pointing_at(claims)
-    tied = claims.union(direct).union(pointing_at(direct))
-    return tied.groupBy(F.col("named").alias("record_id")).agg(F.min("capture_id").alias("capture_id"))
+    return settled(claims.union(direct).union(pointing_at(direct))).withColumnRenamed("named", "record_id")
 
 
 def metadata_field(name: str) -> Column:

@@ -45,6 +45,11 @@ def test_payloads_survive_many_small_files_and_leftovers_are_ignored(spark, tmp_
     assert {int(no): payload.decode() for no, payload in found} == {no: html or "" for no, _, html in ODD_PAGES[:10]}
 
 
+def test_a_repeated_revisit_is_written_once_per_row(spark):
+    rows = [*[(1, "http://example.org/", "x" * 1000)] * 40, (2, "http://example.org/", "x" * 1000)]
+    assert transactions.page_records(local_table(spark, rows, PAGES)).count() == 3 * len(rows)
+
+
 def record(name: str, kind: str, *concurrent_to: str) -> bytes:
     links = "".join(f"warc-concurrent-to:\r\n <{other}>\r\n" for other in concurrent_to)
     head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{links}Content-Length: 2\r\n"
@@ -74,6 +79,22 @@ def test_links_are_followed_either_way_and_across_files(spark, tmp_path):
     ]
 
 
+def test_no_join_multiplies_the_copies_of_a_transaction(spark, tmp_path, monkeypatch):
+    copies = [record("a", "response"), record("aq", "request", "a"), record("am", "metadata", "aq")] * 40
+    (tmp_path / "copies.warc").write_bytes(b"".join(copies))
+    records = warc.read_records(warc.list_archives(spark, str(tmp_path)))
+    joined, plain_join = [], type(records).join
+
+    def noted_join(*arguments):
+        joined.append(plain_join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(type(records), "join", noted_join)
+    captures = transactions.assemble_captures(records).select("capture_id", "requests.record_id", "metadata.record_id")
+    assert captures.collect() == [("<a>", ["<aq>"], ["<am>"])]
+    assert max(each.count() for each in joined) <= len(copies)
+
+
 def test_a_cut_off_archive_fails_the_job(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("a", "response")[:-5])
     with pytest.raises(Exception, match="ends inside a record"):
