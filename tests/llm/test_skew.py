@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from netsift.llm.components import connected_components
 from netsift.llm.skew import lookup, with_offsets
-from netsift.runtime import local_table
+from netsift.runtime import local_table, stored
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import smallest_reachable
 
@@ -22,6 +22,16 @@ def test_a_lookup_equals_a_join_and_splits_a_key_with_half_the_rows(spark, many_
     assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 7_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_broadcasts_neither_side_of_rows_exploded_from_a_small_file(spark, how):
+    rows = stored(spark.range(2000)).selectExpr("id", "explode(sequence(id * 30, id * 30 + 29)) AS k")
+    found = lookup(rows, rows.groupBy("k").count(), "k", "id", how)
+    assert len(found.collect()) == 60_000
+    final_plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    salted_joins = [line for line in final_plan.splitlines() if "Join" in line and "_salt" in line]
+    assert salted_joins and not any("Broadcast" in line for line in salted_joins)
+
+
 def test_offsets_tile_each_group_whatever_the_partitioning(spark, many_slices):
     rows = spark.range(3000).selectExpr("id", "nullif(least(id % 7, 2), 0) AS g", "id % 5 AS n")
     laid_out = with_offsets(rows, "at", F.col("n"), "g", ["id"], seed=1)
