@@ -78,3 +78,10 @@ def test_reading_tables_leaves_the_session_as_it_is(spark, small_dir):
     before = session.conf.getAll
     profile.top_flags(session, small_dir).collect()
     assert session.conf.getAll == before
+
+
+def test_feature_vectors_need_no_method_too_long_to_compile(spark, small_dir, plan_of):
+    vectors = Tables(spark, small_dir).usable_train.select(Detector.load(spark, small_dir).preprocessor.vector())
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(vectors, "codegen"))
+    assert sizes and max(map(int, sizes)) < 8000
+    assert not re.search(r"\*\(\d+\) Project", plan_of(vectors, "simple"))
