@@ -60,3 +60,11 @@ def test_no_link_is_lost_at_the_limit_or_in_a_crowded_bucket(spark, max_distance
     table = local_table(spark, fingerprints.items(), "doc_id bigint, fingerprint bigint")
     found = group_fingerprints(table, max_distance, n_segments, block_size=8).collect()
     assert {row.doc_id: row.component_id for row in found} == plain_groups(fingerprints, max_distance)
+
+
+def test_the_roots_of_linked_fingerprints_are_never_broadcast(spark):
+    table = local_table(spark, [(1, 0), (2, 1), (3, -1)], "doc_id bigint, fingerprint bigint")
+    found = group_fingerprints(table)
+    assert {row.doc_id: row.component_id for row in found.collect()} == {1: 1, 2: 1, 3: 3}
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [member" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
