@@ -2,12 +2,12 @@
 
 import pytest
 
-from netsift.models import growth, splits, subtrees, value_blocks
+from netsift.models import growth, splits, subtrees, trees, value_blocks
 from netsift.models.growth import TreeGrower
 from netsift.models.training_set import TrainingSet
 from netsift.models.trees import ForestSettings, FullForestSettings
 from netsift.operators.labelling import usable_rows
-from tests.made_up import frame, traffic
+from tests.made_up import connection, frame, traffic
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,16 @@ def test_counts_taken_off_an_ancestor_give_the_splits_of_fresh_counts(training,
     blocks = value_blocks.value_blocks(training.rows)
     assert sorted(grower.grow_in_tasks(blocks, training.n_rows, range(3)).collect()) == fresh
     assert len(fresh) > 100
+
+
+def test_trees_that_grow_in_one_task_are_assembled_there(training, monkeypatch):
+    grower = TreeGrower(training.binning(32), n_tried=7, max_depth=30, seed=0, rate=1.0)
+    shuffled = trees.detector_of(grower.grow_in_tasks(training.blocks, training.n_rows, range(5)), training.preprocessor)
+    monkeypatch.setattr(trees, "detector_of", None)
+    assert sorted(trees._grow_forest(training, grower, 5).trees.collect()) == sorted(shuffled.forest.trees.collect())
+
+
+def test_a_task_whose_trees_draw_no_row_adds_no_tree(spark, monkeypatch):
+    monkeypatch.setattr(trees, "TREES_PER_BLOCK", 1)
+    [forest] = ForestSettings(n_trees=10).fit(TrainingSet.of(usable_rows(frame(spark, [connection(1)])))).forest.blocks
+    assert 0 < len(forest.roots) == len(forest.feature) < 10
