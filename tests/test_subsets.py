@@ -9,6 +9,7 @@ from netsift.models.subsets import Subsets
 from netsift.models.training_set import TrainingSet
 from netsift.models.trees import ForestSettings, FullForestSettings
 from netsift.operators.labelling import usable_rows
+from netsift.plans.training import search_on_sample
 from tests.made_up import connection, frame, traffic
 
 SMALL_FOREST = ForestSettings(n_trees=3, max_depth=6)
@@ -36,3 +37,9 @@ def test_the_learning_curve_converts_no_rows_for_a_single_fit(usable, monkeypatc
     monkeypatch.setattr(Preprocessor, "vector", None)
     points = selection.learning_curve(usable, Preprocessor.fit(usable), SMALL_FOREST).collect()
     assert len(points) == 14 and all(0 < point.mean <= 1 for point in points)
+
+
+def test_the_search_converts_no_rows_for_a_single_fold(usable, monkeypatch):
+    monkeypatch.setattr(training_set, "value_blocks", None)
+    candidates = [ForestSettings(n_trees=1, max_depth=0), SMALL_FOREST]
+    assert search_on_sample(usable, Preprocessor.fit(usable), candidates, 300).best == SMALL_FOREST
