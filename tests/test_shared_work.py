@@ -4,11 +4,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from netsift.models import trees
+from netsift.models import training_set, trees
 from netsift.models.training_set import TrainingSet
 from netsift.models.trees import ForestSettings
 from netsift.operators.labelling import usable_rows
+from netsift.plans.study import StudySettings, run_study
 from netsift.plans.training import fit_timed
+from netsift.sources.csv_files import write_connections
+from netsift.sources.outputs import OutputFolder
 from tests.made_up import frame, traffic
 
 SMALL_FOREST = ForestSettings(n_trees=3, max_depth=6)
@@ -43,3 +46,13 @@ def test_forests_of_one_family_are_grown_once(usable, watch):
     assert grown.call_count == 2
     assert list(classifiers) == [row.model for row in timings.collect() if row.seconds > 0] == list(models)
     assert all(_trees(classifiers[name]) == _trees(settings.fit(training)) for name, settings in models.items())
+
+
+def test_the_study_encodes_its_training_rows_once(spark, tmp_path, watch):
+    train_csv, test_csv, output_dir = (str(tmp_path / name) for name in ("train", "test", "output"))
+    write_connections(frame(spark, traffic(400, seed=8)).coalesce(1), train_csv)
+    write_connections(frame(spark, traffic(100, seed=9)).coalesce(1), test_csv)
+    laid_out, settings = watch(training_set, "in_fitting_order"), StudySettings({}, [SMALL_FOREST], 90, SMALL_FOREST)
+    [result] = run_study(spark, train_csv, test_csv, output_dir, settings=settings).collect()
+    assert sorted(call.args[2] for call in laid_out.call_args_list) == [90, result.n_train]
+    assert OutputFolder(spark, output_dir).current().read("learning_curve").where("mean > 0").count() == 14
