@@ -4,12 +4,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from netsift.models import training_set, trees
+from netsift.models import selection, training_set, trees
 from netsift.models.training_set import TrainingSet
 from netsift.models.trees import ForestSettings
 from netsift.operators.labelling import usable_rows
 from netsift.plans.study import StudySettings, run_study
 from netsift.plans.training import fit_timed
+from netsift.schema import FEATURES
 from netsift.sources.csv_files import write_connections
 from netsift.sources.outputs import OutputFolder
 from tests.made_up import frame, traffic
@@ -56,3 +57,17 @@ def test_the_study_encodes_its_training_rows_once(spark, tmp_path, watch):
     [result] = run_study(spark, train_csv, test_csv, output_dir, settings=settings).collect()
     assert sorted(call.args[2] for call in laid_out.call_args_list) == [90, result.n_train]
     assert OutputFolder(spark, output_dir).current().read("learning_curve").where("mean > 0").count() == 14
+
+
+def test_the_ablation_encodes_its_training_rows_once(usable, watch):
+    laid_out = watch(training_set, "in_fitting_order")
+    assert selection.feature_ablation(usable, usable, {"forest": SMALL_FOREST}).count() == 2
+    assert laid_out.call_count == 1
+
+
+def test_leaving_features_out_gives_the_rows_of_a_fresh_encoding(usable):
+    full = TrainingSet.of(usable)
+    fresh = TrainingSet.of(usable, full.preprocessor.only(FEATURES))
+    assert full.only(FEATURES).rows.collect() == fresh.rows.collect()
+    with pytest.raises(ValueError, match="last numeric features"):
+        full.only(FEATURES[1:])
