@@ -5,11 +5,12 @@ from unittest.mock import Mock
 import pytest
 
 from netsift.models import selection, training_set, trees
+from netsift.models.detector import Detector
 from netsift.models.training_set import TrainingSet
-from netsift.models.trees import ForestSettings
+from netsift.models.trees import ForestSettings, FullForestSettings
 from netsift.operators.labelling import usable_rows
 from netsift.plans.study import StudySettings, run_study
-from netsift.plans.training import fit_timed
+from netsift.plans.training import fit_timed, grow_full_forest
 from netsift.schema import FEATURES
 from netsift.sources.csv_files import write_connections
 from netsift.sources.outputs import OutputFolder
@@ -71,3 +72,12 @@ def test_leaving_features_out_gives_the_rows_of_a_fresh_encoding(usable):
     assert full.only(FEATURES).rows.collect() == fresh.rows.collect()
     with pytest.raises(ValueError, match="last numeric features"):
         full.only(FEATURES[1:])
+
+
+def test_a_full_forest_is_published_without_unused_bins_or_a_spare_copy(spark, usable, tmp_path, watch, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "binning", None)
+    settings, copies = FullForestSettings(n_trees=3), watch(trees, "stored")
+    grow_full_forest(usable, str(tmp_path), settings)
+    assert copies.call_count == 1
+    saved = Detector.load(spark, str(tmp_path))
+    assert _trees(saved) == _trees(settings.fit(TrainingSet.of(usable, saved.preprocessor)))
